@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
-from cartlens.plans import customers
+from cartlens.plans import customers, departments, etl, orders, products, quality
+from cartlens.sources import loaders
 
 JOBS = {
+    # loading, ETL and data quality
+    "load_orders": loaders.load_orders,
+    "load_order_items": loaders.load_order_items,
+    "build_master_table": etl.build_master_table,
+    "build_star_tables": etl.build_star_tables,
+    "null_profile": quality.null_profile,
+    "duplicate_item_rows": quality.duplicate_item_rows,
+    "id_uniqueness_check": quality.id_uniqueness_check,
+    "reordered_distribution": quality.reordered_distribution,
+    "value_range_audit": quality.value_range_audit,
+    "referential_integrity": quality.referential_integrity,
+    "item_count_smoke": quality.item_count_smoke,
+    "order_number_profile": quality.order_number_profile,
+    # customers
     "build_customers_table": customers.build_customers_table,
     "customers_by_order_band": customers.customers_by_order_band,
     "basket_reorder_by_order_band": customers.basket_reorder_by_order_band,
@@ -14,4 +29,29 @@ JOBS = {
     "customer_segments": customers.customer_segments,
     "customer_segments_bi": customers.customer_segments_bi,
     "products_per_customer_stats": customers.products_per_customer_stats,
+    # orders
+    "orders_by_time": orders.orders_by_time,
+    "basket_size_stats": orders.basket_size_stats,
+    "executive_kpis": orders.executive_kpis,
+    "order_history": orders.order_history,
+    # products
+    "build_product_features": products.build_product_features,
+    "top_products_by_volume": products.top_products_by_volume,
+    "top_products_by_reach": products.top_products_by_reach,
+    "top_reorder_products": products.top_reorder_products,
+    "lowest_reorder_products": products.lowest_reorder_products,
+    "product_quadrants": products.product_quadrants,
+    "high_volume_high_reorder_products": products.high_volume_high_reorder_products,
+    "product_opportunity_score": products.product_opportunity_score,
+    "products_by_cart_band": products.products_by_cart_band,
+    "reorder_by_cart_position": products.reorder_by_cart_position,
+    "product_features_summary": products.product_features_summary,
+    "repeat_products_per_customer": products.repeat_products_per_customer,
+    "frequently_bought_together": products.frequently_bought_together,
+    # departments and aisles
+    "department_summary": departments.department_summary,
+    "department_penetration": departments.department_penetration,
+    "department_by_customer_maturity": departments.department_by_customer_maturity,
+    "department_opportunity": departments.department_opportunity,
+    "top_aisles": departments.top_aisles,
 }

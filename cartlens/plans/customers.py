@@ -10,17 +10,15 @@ from cartlens.operators.stats import exact_median, with_share
 from cartlens.operators.topk import top_k
 from cartlens.plans.metrics import customer_metrics, order_baskets
 from cartlens.sources import shop_data
+from cartlens.sources.sinks import write_parquet
 
 
 def build_customers_table(spark, source, output: str | None = None) -> DataFrame:
     """One row per customer with items: orders, items, basket, reorder %, gap.
 
-    Written as Parquet to ``output`` when given.
+    Written as zstd Parquet (a new run folder under ``output``).
     """
-    out = customer_metrics(shop_data(spark, source))
-    if output:
-        out.write.mode("overwrite").option("compression", "zstd").parquet(output)
-    return out
+    return write_parquet(customer_metrics(shop_data(spark, source)), "customers", output)
 
 
 def customers_by_order_band(spark, source) -> DataFrame:

@@ -66,10 +66,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     With a checkpoint folder the frame is written there (survives the loss of
     executors); without one it is persisted in memory and on disk, which
-    Spark recomputes from lineage if an executor is lost.
+    Spark recomputes from lineage if an executor is lost.  Either way the
+    frame is computed now, once, so every later use sees the same rows.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
