@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlens.plans import customers, departments, etl, orders, products, quality
+from cartlens.plans import customers, departments, etl, features, orders, products, quality
 from cartlens.sources import loaders
 
 JOBS = {
@@ -54,4 +54,9 @@ JOBS = {
     "department_by_customer_maturity": departments.department_by_customer_maturity,
     "department_opportunity": departments.department_opportunity,
     "top_aisles": departments.top_aisles,
+    # recommendation features and labels
+    "customer_product_features": features.customer_product_features,
+    "customer_history_features": features.customer_history_features,
+    "customer_department_affinity": features.customer_department_affinity,
+    "target_labels": features.target_labels,
 }
