@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cartlens.plans import customers, departments, etl, features, orders, products, quality
+from cartlens.plans import (candidates, customers, departments, etl, features, orders, products,
+                            quality)
 from cartlens.sources import loaders
 
 JOBS = {
@@ -59,4 +60,13 @@ JOBS = {
     "customer_history_features": features.customer_history_features,
     "customer_department_affinity": features.customer_department_affinity,
     "target_labels": features.target_labels,
+    # recommendation candidates and coverage
+    "hybrid_candidates": candidates.hybrid_candidates,
+    "aisle_candidates": candidates.aisle_candidates,
+    "copurchase_relations": candidates.copurchase_relations,
+    "copurchase_candidates": candidates.copurchase_candidates,
+    "candidate_coverage": candidates.candidate_coverage,
+    "candidate_strategy_benchmark": candidates.candidate_strategy_benchmark,
+    "new_product_targets": candidates.new_product_targets,
+    "missed_targets": candidates.missed_targets,
 }

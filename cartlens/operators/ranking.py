@@ -37,3 +37,20 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "rank_n
     return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_mid", "_part", "_local", "_offset"))
+
+
+def group_row_number(df: DataFrame, group: list[str], order: list[Column],
+                     out_col: str = "rank_no", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n inside each group, in ``order`` (a total order per group).
+
+    Unlike ``row_number()`` over a window partitioned by the group, a hot group
+    is not sorted in one task: the rows are numbered globally in (group, order)
+    with range partitions, and each row is shifted back by its group's first
+    number, which a distributed aggregate finds.
+    """
+    keyed = [F.col(g).asc() for g in group] + list(order)
+    numbered = global_row_number(df, keyed, "_global_no", partitions)
+    starts = numbered.groupBy(*group).agg(F.min("_global_no").alias("_start"))
+    return (numbered.join(starts, group)
+            .withColumn(out_col, (F.col("_global_no") - F.col("_start") + 1).cast("int"))
+            .drop("_global_no", "_start"))
