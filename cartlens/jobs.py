@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cartlens.plans import (candidates, customers, departments, etl, features, orders, products,
+from cartlens.plans import (candidates, customers, departments, etl, features,
+                            forecasting, orders, products,
                             quality)
 from cartlens.sources import loaders
 
@@ -69,4 +70,9 @@ JOBS = {
     "candidate_strategy_benchmark": candidates.candidate_strategy_benchmark,
     "new_product_targets": candidates.new_product_targets,
     "missed_targets": candidates.missed_targets,
+    "prediction_points": forecasting.prediction_points,
+    "temporal_holdout_split": forecasting.temporal_holdout_split,
+    "rolling_behaviour_features": forecasting.rolling_behaviour_features,
+    "basket_dynamics_features": forecasting.basket_dynamics_features,
+    "forecast_baseline_metrics": forecasting.forecast_baseline_metrics,
 }

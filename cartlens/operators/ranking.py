@@ -54,3 +54,27 @@ def group_row_number(df: DataFrame, group: list[str], order: list[Column],
     return (numbered.join(starts, group)
             .withColumn(out_col, (F.col("_global_no") - F.col("_start") + 1).cast("int"))
             .drop("_global_no", "_start"))
+
+
+def running_totals(df: DataFrame, order: list[Column], cols: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``running_<c>``: the sum of ``c`` over all rows up to this one in ``order``.
+
+    Distributed like ``global_row_number``: rows are range-partitioned on the
+    order keys, summed inside each range, and shifted by the totals of the
+    earlier ranges (one row per range, safe to broadcast).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .withColumn("_part", F.spark_partition_id()))
+    w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_local_{c}") for c in cols])
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0))
+                                       .alias(f"_off_{c}") for c in cols])
+    out = local.join(F.broadcast(offsets), "_part")
+    for c in cols:
+        out = out.withColumn(f"running_{c}", F.col(f"_off_{c}") + F.col(f"_local_{c}"))
+    return out.drop("_part", *[f"_local_{c}" for c in cols], *[f"_off_{c}" for c in cols])
