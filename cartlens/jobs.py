@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cartlens.plans import (candidates, customers, departments, etl, features,
-                            forecasting, orders, products,
+                            forecast_models, forecasting, orders, products,
                             quality)
 from cartlens.sources import loaders
 
@@ -75,4 +75,10 @@ JOBS = {
     "rolling_behaviour_features": forecasting.rolling_behaviour_features,
     "basket_dynamics_features": forecasting.basket_dynamics_features,
     "forecast_baseline_metrics": forecasting.forecast_baseline_metrics,
+    "order_likelihood_forecast": forecast_models.order_likelihood_forecast,
+    "reorder_rate_forecast": forecast_models.reorder_rate_forecast,
+    "basket_size_forecast": forecast_models.basket_size_forecast,
+    "blend_weight_search": forecast_models.blend_weight_search,
+    "build_customer_forecast_master": forecast_models.build_customer_forecast_master,
+    "forecast_summary": forecast_models.forecast_summary,
 }

@@ -49,3 +49,28 @@ def min_max_scale(df: DataFrame, cols: list[str], suffix: str = "_scaled",
             F.when(hi == lo, F.lit(constant))
             .otherwise((F.col(c) - lo).cast("double") / (hi - lo).cast("double")))
     return out.drop(*[f"_min_{c}" for c in cols], *[f"_max_{c}" for c in cols])
+
+
+def exact_quantiles(df: DataFrame, c: str, qs: dict[str, float]) -> DataFrame:
+    """One row of exact quantiles of column ``c`` (NULLs skipped), linear interpolation.
+
+    The values are numbered 1..n in sorted order with the distributed
+    row numbering, and only the rows at the needed positions are kept, so no
+    task holds all values.  Matches ``percentile`` / ``quantile_cont``.
+    """
+    from cartlens.operators.ranking import global_row_number
+    values = df.select(F.col(c).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    numbered = global_row_number(values, [F.col("_v").asc()], "_i")
+    n = numbered.agg(F.count("*").alias("_n"))
+    wanted = [(name, F.lit(1.0) + F.lit(q) * (F.col("_n") - 1)) for name, q in qs.items()]
+    picks = attach(numbered, n)
+    aggs = []
+    for name, pos in wanted:
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs += [F.max(F.when(F.col("_i") == lo, F.col("_v"))).alias(f"_lo_{name}"),
+                 F.max(F.when(F.col("_i") == hi, F.col("_v"))).alias(f"_hi_{name}"),
+                 F.max(pos - lo).alias(f"_fr_{name}")]
+    one = picks.agg(*aggs)
+    return one.select(*[
+        (F.col(f"_lo_{name}") + F.col(f"_fr_{name}") * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")))
+        .alias(name) for name in qs])
