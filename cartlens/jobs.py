@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cartlens.plans import (candidates, customers, departments, etl, features,
-                            forecast_models, forecasting, orders, products,
+                            forecast_models, forecasting, orders, products, recommend,
                             quality)
 from cartlens.sources import loaders
 
@@ -81,4 +81,16 @@ JOBS = {
     "blend_weight_search": forecast_models.blend_weight_search,
     "build_customer_forecast_master": forecast_models.build_customer_forecast_master,
     "forecast_summary": forecast_models.forecast_summary,
+    "ranking_dataset": recommend.ranking_dataset,
+    "inference_dataset": recommend.inference_dataset,
+    "customer_split": recommend.customer_split,
+    "negative_downsampling": recommend.negative_downsampling,
+    "logistic_ranker": recommend.logistic_ranker,
+    "boosted_ranker": recommend.boosted_ranker,
+    "ranker_tuning": recommend.ranker_tuning,
+    "popularity_ranking_metrics": recommend.popularity_ranking_metrics,
+    "model_comparison": recommend.model_comparison,
+    "build_recommendations": recommend.build_recommendations,
+    "recommendation_summary": recommend.recommendation_summary,
+    "positive_rate_diagnostics": recommend.positive_rate_diagnostics,
 }

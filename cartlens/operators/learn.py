@@ -81,24 +81,29 @@ def select_config(train: DataFrame, selection: DataFrame, features: list[str], l
 
 
 def class_balance_weight(df: DataFrame, label: str, out: str = "_weight") -> DataFrame:
-    """Weight positives by negatives / positives so both classes weigh the same."""
+    """Balanced class weights n / (2 n_class), so both classes weigh n / 2."""
     counts = df.agg(F.sum(F.col(label).cast("double")).alias("_pos"),
-                    F.count("*").alias("_all"))
-    ratio = (F.col("_all") - F.col("_pos")) / F.nullif(F.col("_pos"), F.lit(0.0))
-    return (df.crossJoin(F.broadcast(counts))
-            .withColumn(out, F.when(F.col(label) == 1, F.coalesce(ratio, F.lit(1.0)))
-                        .otherwise(F.lit(1.0)))
-            .drop("_pos", "_all"))
+                    F.count("*").cast("double").alias("_all"))
+    pos, all_ = F.col("_pos"), F.col("_all")
+    w = F.when(F.col(label) == 1, all_ / (2 * pos)).otherwise(all_ / (2 * (all_ - pos)))
+    return df.crossJoin(F.broadcast(counts)).withColumn(out, w).drop("_pos", "_all")
 
 
 def fit_logistic(train: DataFrame, features: list[str], label: str, weight: str,
-                 max_iter: int = 200):
-    """Standardised, class-weighted L2 logistic regression (scaler fit on train only)."""
+                 strength: float = 1.0, max_iter: int = 200):
+    """Standardised, weighted logistic regression with L2 strength ``strength``.
+
+    With ``strength`` C the penalty is ||w||^2 / 2 against C x the weighted
+    log loss; Spark averages the loss over the total weight W, so its
+    ``regParam`` is 1 / (C W).  The scaler is fitted on the training rows only.
+    """
     data = assemble(train, features, "raw").withColumn(label, F.col(label).cast("double"))
+    total = data.agg(F.sum(weight)).first()[0] or 1.0
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(data)
     lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol=weight,
-                            maxIter=max_iter, regParam=0.0, standardization=False)
+                            maxIter=max_iter, regParam=1.0 / (strength * total),
+                            elasticNetParam=0.0, standardization=False)
     return scaler, lr.fit(scaler.transform(data))
 
 
