@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cartlens.plans import (candidates, customers, departments, etl, features,
                             forecast_models, forecasting, orders, products, recommend,
-                            quality)
+                            quality, strategy)
 from cartlens.sources import loaders
 
 JOBS = {
@@ -93,4 +93,10 @@ JOBS = {
     "build_recommendations": recommend.build_recommendations,
     "recommendation_summary": recommend.recommendation_summary,
     "positive_rate_diagnostics": recommend.positive_rate_diagnostics,
+    # prescriptive strategy
+    "recommendation_profile": strategy.recommendation_profile,
+    "surrogate_segments_priority": strategy.surrogate_segments_priority,
+    "next_best_action": strategy.next_best_action,
+    "build_strategy_master": strategy.build_strategy_master,
+    "strategy_distribution": strategy.strategy_distribution,
 }

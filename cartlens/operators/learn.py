@@ -55,7 +55,9 @@ def score(model, df: DataFrame, features: list[str], out: str, kind: str) -> Dat
         value = F.col("prediction")
     drop = [c for c in ("features", "rawPrediction", "probability", "prediction")
             if c in scored.columns]
-    return scored.withColumn(out, value.cast("double")).drop(*drop)
+    # Compute under a private name first: ``out`` may equal a model column.
+    return (scored.withColumn("_score_value", value.cast("double")).drop(*drop)
+            .withColumnRenamed("_score_value", out))
 
 
 def select_config(train: DataFrame, selection: DataFrame, features: list[str], label: str,
@@ -109,5 +111,6 @@ def fit_logistic(train: DataFrame, features: list[str], label: str, weight: str,
 
 def score_logistic(scaler, model, df: DataFrame, features: list[str], out: str) -> DataFrame:
     scored = model.transform(scaler.transform(assemble(df, features, "raw")))
-    return (scored.withColumn(out, vector_to_array(F.col("probability"))[1])
-            .drop("raw", "features", "rawPrediction", "probability", "prediction"))
+    return (scored.withColumn("_score_value", vector_to_array(F.col("probability"))[1])
+            .drop("raw", "features", "rawPrediction", "probability", "prediction")
+            .withColumnRenamed("_score_value", out))
