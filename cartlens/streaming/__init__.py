@@ -1,0 +1,7 @@
+"""Structured Streaming jobs: incremental upsert of landed item rows."""
+
+from cartlens.streaming.merge import (item_stream, merge_batch, merge_late_items, merge_stream,
+                                      read_merged_items, valid_items)
+
+__all__ = ["item_stream", "merge_batch", "merge_late_items", "merge_stream",
+           "read_merged_items", "valid_items"]
