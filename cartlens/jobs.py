@@ -93,6 +93,13 @@ JOBS = {
     "build_recommendations": recommend.build_recommendations,
     "recommendation_summary": recommend.recommendation_summary,
     "positive_rate_diagnostics": recommend.positive_rate_diagnostics,
+    # further reports
+    "top_customers_by_orders": customers.top_customers_by_orders,
+    "top_customers_by_reorder": customers.top_customers_by_reorder,
+    "customer_extract": customers.customer_extract,
+    "reorder_by_department": departments.reorder_by_department,
+    "lower_volume_high_reorder_products": products.lower_volume_high_reorder_products,
+    "department_product_performance": products.department_product_performance,
     # prescriptive strategy
     "recommendation_profile": strategy.recommendation_profile,
     "surrogate_segments_priority": strategy.surrogate_segments_priority,

@@ -50,6 +50,22 @@ def top_repeat_customers(spark, source, min_orders: int = 10, k: int = 50) -> Da
     return ranked.select("rank_no", "user_id", "total_orders", "total_items", "reorder_rate")
 
 
+def top_customers_by_orders(spark, source, k: int = 20) -> DataFrame:
+    """The k customers with the most orders."""
+    c = customer_metrics(shop_data(spark, source))
+    ranked = top_k(c, [F.col("total_orders").desc(), F.col("user_id").asc()], k)
+    return ranked.select("rank_no", "user_id", "total_orders", "total_items",
+                         "avg_items_per_order", "reorder_rate")
+
+
+def top_customers_by_reorder(spark, source, min_orders: int = 5, k: int = 20) -> DataFrame:
+    """The k customers with the highest reorder percent among those with enough orders."""
+    c = customer_metrics(shop_data(spark, source)).where(F.col("total_orders") >= min_orders)
+    ranked = top_k(c, [F.col("reorder_rate").desc(), F.col("user_id").asc()], k)
+    return ranked.select("rank_no", "user_id", "total_orders", "total_items",
+                         "avg_items_per_order", "reorder_rate")
+
+
 def order_gap_distribution(spark, source) -> DataFrame:
     """Orders with items by days since the previous order, in weekly bands."""
     b = order_baskets(shop_data(spark, source)).where(F.col("days_since_prior_order").isNotNull())

@@ -99,6 +99,40 @@ def high_volume_high_reorder_products(spark, source) -> DataFrame:
                          "reorder_rate", "rank_no")
 
 
+def lower_volume_high_reorder_products(spark, source) -> DataFrame:
+    """Products below the median in purchases but at or above it in reorder percent.
+
+    Numbered by reorder percent, then distinct customers, both descending.
+    """
+    p = _with_medians(product_metrics(shop_data(spark, source)))
+    kept = p.where((F.col("total_purchases") < F.col("volume_median"))
+                   & (F.col("reorder_rate") >= F.col("reorder_median")))
+    order = [F.col("reorder_rate").desc(), F.col("unique_customers").desc(),
+             F.col("product_id").asc()]
+    return global_row_number(kept, order).select(
+        "product_id", "product_name", "department", "total_purchases", "unique_customers",
+        "reorder_rate", "rank_no")
+
+
+def department_product_performance(spark, source) -> DataFrame:
+    """Per department name: products, purchases, mean per product, reach and reorder.
+
+    ``customer_product_reach`` sums each product's distinct customers, so a
+    customer counts once for every product of the department they bought;
+    ``avg_reorder_rate`` is the mean of the products' reorder percents.
+    """
+    p = product_metrics(shop_data(spark, source))
+    per_dept = p.groupBy("department").agg(
+        F.count("*").cast("long").alias("products"),
+        F.sum("total_purchases").cast("long").alias("total_purchases"),
+        F.avg("total_purchases").alias("avg_purchases_per_product"),
+        F.sum("unique_customers").cast("long").alias("customer_product_reach"),
+        F.avg("reorder_rate").alias("avg_reorder_rate"))
+    return with_share(per_dept, "total_purchases", "purchase_share").select(
+        "department", "products", "total_purchases", "avg_purchases_per_product",
+        "customer_product_reach", "avg_reorder_rate", "purchase_share")
+
+
 def product_opportunity_score(spark, source, k: int = 100, w_reach: float = 0.40,
                               w_reorder: float = 0.30, w_volume: float = 0.30) -> DataFrame:
     """Top products by a weighted score of reach, reorder and volume (max-scaled)."""
