@@ -100,6 +100,7 @@ JOBS = {
     "reorder_by_department": departments.reorder_by_department,
     "lower_volume_high_reorder_products": products.lower_volume_high_reorder_products,
     "department_product_performance": products.department_product_performance,
+    "copurchase_depth_experiment": candidates.copurchase_depth_experiment,
     # prescriptive strategy
     "recommendation_profile": strategy.recommendation_profile,
     "surrogate_segments_priority": strategy.surrogate_segments_priority,
