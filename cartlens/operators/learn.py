@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
+from cartlens.operators.joins import bounded_broadcast
 
 
 def check_no_leakage(features: list[str], forbidden: list[str]) -> None:
@@ -42,10 +43,22 @@ def fit_gbt(train: DataFrame, features: list[str], label: str, kind: str, params
     est = est_cls(featuresCol="features", labelCol=label, seed=seed, **params)
     if weight:
         est = est.setWeightCol(weight)
-    data = assemble(train, features).withColumn(label, F.col(label).cast("double"))
+    data = assemble(repeatable_layout(train, features + [label] + ([weight] if weight else [])),
+                    features).withColumn(label, F.col(label).cast("double"))
     return est.fit(data)
 
 
+def repeatable_layout(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows hash-partitioned and sorted on ``cols``, so their layout depends on values only.
+
+    Subsampled trees draw rows per partition in row order, and after a
+    shuffle both depend on the plan and on task timing; with this layout the
+    same rows give the same model on every run.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols).sortWithinPartitions(*cols)
+
+
 def score(model, df: DataFrame, features: list[str], out: str, kind: str) -> DataFrame:
     """Add the model's score as ``out`` (positive-class probability for classifiers)."""
     scored = model.transform(assemble(df, features))
@@ -88,7 +101,7 @@ def class_balance_weight(df: DataFrame, label: str, out: str = "_weight") -> Dat
                     F.count("*").cast("double").alias("_all"))
     pos, all_ = F.col("_pos"), F.col("_all")
     w = F.when(F.col(label) == 1, all_ / (2 * pos)).otherwise(all_ / (2 * (all_ - pos)))
-    return df.crossJoin(F.broadcast(counts)).withColumn(out, w).drop("_pos", "_all")
+    return df.crossJoin(bounded_broadcast(counts, 1)).withColumn(out, w).drop("_pos", "_all")
 
 
 def fit_logistic(train: DataFrame, features: list[str], label: str, weight: str,

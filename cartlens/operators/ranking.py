@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.session import materialize
+from cartlens.operators.joins import bounded_broadcast
 
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 
@@ -34,7 +35,7 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "rank_n
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
-    return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    return (ranged.join(bounded_broadcast(offsets.select("_part", "_offset"), n), "_part")
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_mid", "_part", "_local", "_offset"))
 
@@ -74,7 +75,7 @@ def running_totals(df: DataFrame, order: list[Column], cols: list[str],
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0))
                                        .alias(f"_off_{c}") for c in cols])
-    out = local.join(F.broadcast(offsets), "_part")
+    out = local.join(bounded_broadcast(offsets, n), "_part")
     for c in cols:
         out = out.withColumn(f"running_{c}", F.col(f"_off_{c}") + F.col(f"_local_{c}"))
     return out.drop("_part", *[f"_local_{c}" for c in cols], *[f"_off_{c}" for c in cols])

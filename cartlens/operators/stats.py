@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from cartlens.operators.joins import bounded_broadcast
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row."""
-    return df.crossJoin(F.broadcast(one_row))
+    return df.crossJoin(bounded_broadcast(one_row, 1))
 
 
 def with_share(df: DataFrame, count_col: str, out_col: str = "percent",

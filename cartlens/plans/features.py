@@ -106,7 +106,7 @@ def product_history_frame(history: DataFrame) -> DataFrame:
 def product_departments(data: ShopData) -> DataFrame:
     """product_id -> department_id for products with a known department."""
     return (data.products.select("product_id", "department_id")
-            .join(F.broadcast(data.departments.select("department_id")), "department_id"))
+            .join(data.departments.select("department_id"), "department_id"))
 
 
 def department_affinity_frames(data: ShopData, history: DataFrame):
@@ -122,7 +122,7 @@ def department_affinity_frames(data: ShopData, history: DataFrame):
                   .alias("customer_department_share")))
     per_product = dep_items.groupBy("product_id", "department_id").agg(F.count("*").alias("_p"))
     per_dept = per_product.groupBy("department_id").agg(F.sum("_p").alias("_d"))
-    pd = (per_product.join(F.broadcast(per_dept), "department_id")
+    pd = (per_product.join(per_dept, "department_id")
           .select("product_id", "department_id",
                   safe_div("_p", "_d").alias("product_department_popularity")))
     return ud, pd

@@ -22,6 +22,7 @@ from cartlens.plans.forecasting import (BASKET_FEATURES, HISTORY_FEATURES, ROLLI
                                         with_basket_dynamics, with_rolling_behaviour)
 from cartlens.sources import ShopData, shop_data
 from cartlens.sources.sinks import write_parquet
+from cartlens.operators.joins import bounded_broadcast
 
 LIKELIHOOD_FEATURES = HISTORY_FEATURES + ROLLING_FEATURES
 REORDER_FEATURES = HISTORY_FEATURES + ROLLING_FEATURES
@@ -113,7 +114,7 @@ def blend_weight_search(spark, source, step: float = 0.05) -> DataFrame:
     grid = spark.range(steps + 1).select((F.col("id") * step).alias("weight"))
     blend = clip(F.col("weight") * F.col("_p")
                  + (1 - F.col("weight")) * F.col("recent_3_order_reorder_rate"), 0.0, 1.0)
-    maes = (scored.crossJoin(F.broadcast(grid))
+    maes = (scored.crossJoin(bounded_broadcast(grid, steps + 1))
             .groupBy("weight").agg(F.avg(F.abs(blend - F.col("next_reorder_rate"))).alias("mae")))
     best = Window.orderBy(F.col("mae").asc(), F.col("weight").desc())
     # The grid has steps + 1 rows, so this window sees only those rows.

@@ -85,5 +85,5 @@ def product_metrics(data: ShopData) -> DataFrame:
 def department_items(data: ShopData) -> DataFrame:
     """Items with user and department; unknown product or department dropped."""
     dims = (data.products.select("product_id", "department_id")
-            .join(F.broadcast(data.departments), "department_id"))
+            .join(data.departments, "department_id"))
     return data.order_items.join(dims, "product_id")

@@ -13,6 +13,7 @@ from cartlens.operators.topk import top_k
 from cartlens.plans.metrics import customer_product_counts, product_metrics
 from cartlens.sources import shop_data
 from cartlens.sources.sinks import write_parquet
+from cartlens.operators.joins import bounded_broadcast
 
 
 def build_product_features(spark, source, output: str | None = None) -> DataFrame:
@@ -83,7 +84,7 @@ def product_quadrants(spark, source) -> DataFrame:
                                           "volume_median", "reorder_median"))
     sizes = with_share(q.groupBy("quadrant").agg(F.count("*").alias("quadrant_products")),
                        "quadrant_products", "quadrant_share")
-    return (q.join(F.broadcast(sizes), "quadrant")
+    return (q.join(bounded_broadcast(sizes, 4), "quadrant")
             .select("product_id", "quadrant", "total_purchases", "reorder_rate",
                     F.col("quadrant_products").cast("long").alias("quadrant_products"),
                     "quadrant_share"))

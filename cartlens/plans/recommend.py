@@ -27,6 +27,7 @@ from cartlens.plans.features import (RANKING_FEATURES, attach_features, history_
 from cartlens.session import materialize
 from cartlens.sources import ShopData, shop_data
 from cartlens.sources.sinks import write_parquet
+from cartlens.operators.joins import bounded_broadcast
 
 KS = (5, 10, 20)
 VALID_BUCKETS = 20
@@ -132,7 +133,7 @@ def downsample_negatives(rows: DataFrame, ratio: int = NEGATIVE_RATIO,
     n_pos = positives.agg(F.count("*").alias("_np"))
     numbered = global_row_number(
         negatives, [F.col("_h").asc(), F.col("user_id").asc(), F.col("product_id").asc()], "_i")
-    kept = (numbered.crossJoin(F.broadcast(n_pos))
+    kept = (numbered.crossJoin(bounded_broadcast(n_pos, 1))
             .where(F.col("_i") <= F.col("_np") * ratio).drop("_h", "_i", "_np"))
     return positives.unionByName(kept)
 
@@ -364,7 +365,7 @@ def summarize_recommendations(recs: DataFrame) -> DataFrame:
                 .groupBy("recommendation_type").agg(F.count("*").cast("long").alias("products")))
     total = recs.agg(F.count("*").alias("_all"))
     return (base.join(users, "recommendation_type").join(products, "recommendation_type")
-            .crossJoin(F.broadcast(total))
+            .crossJoin(bounded_broadcast(total, 1))
             .select("recommendation_type", "recommendations", "customers", "products",
                     "mean_probability", percent("recommendations", "_all").alias("share"),
                     "max_rank", "missing_names"))

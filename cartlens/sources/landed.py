@@ -129,8 +129,8 @@ class ShopData:
         Aisles and departments are fixed-size lookups, so they are broadcast.
         """
         return (self.products
-                .join(F.broadcast(self.aisles), "aisle_id", "left")
-                .join(F.broadcast(self.departments), "department_id", "left")
+                .join(self.aisles, "aisle_id", "left")
+                .join(self.departments, "department_id", "left")
                 .select("product_id", "product_name", "aisle_id", "aisle",
                         "department_id", "department"))
 
