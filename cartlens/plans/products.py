@@ -205,22 +205,41 @@ def repeat_products_per_customer(spark, source, min_purchases: int = 2) -> DataF
 def frequently_bought_together(spark, source, min_orders: int = 100, k: int = 100) -> DataFrame:
     """Pairs of product names bought in the same order in at least min_orders orders.
 
-    A name pair can only reach ``min_orders`` if each name does, so rarer
-    names are dropped before pairing (exact pruning).
+    A pair is two items of one order with product_id_a < product_id_b, named
+    by their products' names.  Several products may share a name, so each
+    order is first collapsed to one row per name with the smallest and
+    largest product id under it.  Names x, y of one order then form the pair
+    (x, y) exactly when min_id(x) < max_id(y), and (x, x) when x covers two
+    ids.  Every (order, name pair) comes out once, so counting rows counts
+    distinct orders with no second shuffle of the pairs.  A name pair can
+    only reach ``min_orders`` if each name does, so rarer names are dropped
+    before pairing (exact pruning).
     """
     data = shop_data(spark, source)
     named = (data.items.select("order_id", "product_id")
              .join(data.products.where(F.col("product_name").isNotNull())
                    .select("product_id", "product_name"), "product_id"))
-    frequent = (named.select("order_id", "product_name").distinct()
-                .groupBy("product_name").agg(F.count("*").alias("_orders"))
+    per_name = (named.groupBy("order_id", "product_name")
+                .agg(F.min("product_id").alias("lo"), F.max("product_id").alias("hi")))
+    frequent = (per_name.groupBy("product_name").agg(F.count("*").alias("_orders"))
                 .where(F.col("_orders") >= min_orders).select("product_name"))
-    kept = named.join(frequent, "product_name")
-    pairs = group_pairs(kept, "order_id", "product_id", carry=["product_name"])
-    counted = (pairs.select("order_id", F.col("product_name_a").alias("product_a"),
-                            F.col("product_name_b").alias("product_b"))
-               .distinct()
-               .groupBy("product_a", "product_b")
+    kept = per_name.join(frequent, "product_name", "left_semi")
+
+    def named_pair(a: str, b: str):
+        return F.struct(F.col(a).alias("product_a"), F.col(b).alias("product_b"))
+
+    across = (group_pairs(kept, "order_id", "product_name", carry=["lo", "hi"])
+              .select(F.explode(F.array(
+                  F.when(F.col("lo_a") < F.col("hi_b"),
+                         named_pair("product_name_a", "product_name_b")),
+                  F.when(F.col("lo_b") < F.col("hi_a"),
+                         named_pair("product_name_b", "product_name_a")))).alias("_p"))
+              .where(F.col("_p").isNotNull()))
+    within = (kept.where(F.col("lo") < F.col("hi"))
+              .select(named_pair("product_name", "product_name").alias("_p")))
+    counted = (across.unionByName(within)
+               .groupBy(F.col("_p.product_a").alias("product_a"),
+                        F.col("_p.product_b").alias("product_b"))
                .agg(F.count("*").cast("long").alias("co_purchase_orders"))
                .where(F.col("co_purchase_orders") >= min_orders))
     order = [F.col("co_purchase_orders").desc(), F.col("product_a").asc(), F.col("product_b").asc()]

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -105,7 +106,18 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str,
     last, files = current_files(spark, target)
     if batch_id <= last:
         return  # already committed before a restart: replay changes nothing
-    rows = valid_items(batch)
+    # The collapsed batch feeds both the bucket list and the rewrite; keep it
+    # so the micro-batch source is read once.
+    rows = valid_items(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _rewrite_buckets(spark, rows, batch_id, target, buckets, files)
+    finally:
+        rows.unpersist()
+
+
+def _rewrite_buckets(spark: SparkSession, rows: DataFrame, batch_id: int, target: str,
+                     buckets: int, files: dict[int, str]) -> None:
+    """Rewrite the buckets ``rows`` touch into a new folder, then commit them."""
     # At most ``buckets`` distinct values reach the driver.
     touched = sorted(r["b"] for r in rows.select(_bucket(buckets).alias("b"))
                      .distinct().collect())

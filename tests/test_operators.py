@@ -11,6 +11,8 @@ from cartlens.operators.evaluation import binary_metrics, regression_metrics
 from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number, group_row_number, running_totals
 from cartlens.operators.stats import exact_quantiles
+from cartlens.plans.reference import reference_sql
+from conftest import assert_same_rows, data_dir, duck_rows
 
 
 def _scored_rows(n=300, seed=7):
@@ -101,3 +103,17 @@ def test_group_pairs_emits_each_pair_once(spark):
     got_t = [(r["grp"], r["item_a"], r["item_b"]) for r in got]
     assert len(got_t) == len(set(got_t))
     assert set(got_t) == want
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_name_pairs_match_sql_at_low_thresholds(spark, sf):
+    """Name pairs with shared product names, every pair kept, against plain SQL."""
+    from cartlens.plans.products import frequently_bought_together
+    root = data_dir(sf)
+    sql = (reference_sql("frequently_bought_together")
+           .replace("COUNT(DISTINCT a.order_id) >= 100", "COUNT(DISTINCT a.order_id) >= 2")
+           .replace("LIMIT 100", "LIMIT 10000000"))
+    cols, rows = duck_rows(sql, root)
+    assert rows, "thresholds leave no pairs to compare"
+    got = frequently_bought_together(spark, root, min_orders=2, k=10000000)
+    assert_same_rows(got, cols, rows)
