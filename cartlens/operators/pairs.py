@@ -6,7 +6,9 @@ grows with the group's size (1 for ordinary groups), and the pairs of a
 large group are spread over its ``s * s`` bucket pairs: item rows of
 bucket ``i`` meet item rows of bucket ``j`` in their own task.  Every
 unordered pair is produced exactly once; callers aggregate the pairs right
-away, so Spark combines them on the map side before the shuffle.
+away, so Spark combines them on the map side before the shuffle.  Both
+sides are hash partitioned on the join key at a fixed width, so the join
+reads them in place and adaptive execution does not merge its tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +38,11 @@ def group_pairs(presence: DataFrame, group: str, item: str,
     right = sized.select(F.col(group), F.col(item).alias(f"{item}_b"),
                          *[F.col(c).alias(f"{c}_b") for c in carry],
                          F.col("_b").alias("_bb"), partners.alias("_ba"))
-    return (left.join(right, [group, "_ba", "_bb"])
+    # The join emits many more rows than it reads, so adaptive coalescing by
+    # input size would starve it of tasks; fix its width at the session's
+    # shuffle partition count (sized for the data on a cluster).
+    width = int(presence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, "_ba", "_bb"]
+    return (left.repartition(width, *keys).join(right.repartition(width, *keys), keys)
             .where(F.col(f"{item}_a") < F.col(f"{item}_b"))
             .drop("_ba", "_bb"))
