@@ -67,9 +67,10 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        "digests")
     counts = slim.groupBy("_digest").agg(F.count("*").alias("_n"))
     total = slim.agg(F.count("*").alias("_all"))  # one row
-    hot = (counts.crossJoin(F.broadcast(total))
-           .where(F.col("_n") * HOT_SHARE > F.greatest(F.col("_all"), F.lit(HOT_SHARE * SALTS)))
-           .select("_digest", F.lit(True).alias("_hot")))
+    hot = stage_table(
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("_n") * HOT_SHARE > F.greatest(F.col("_all"), F.lit(HOT_SHARE * SALTS)))
+        .select("_digest", F.lit(True).alias("_hot")), "hot-digests")
     texts = (rows.mapInArrow(lambda b: _digests(b, True), "_id long, _digest binary, _text string")
              .join(F.broadcast(hot), "_digest", "left")
              .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("_id"), F.lit(SALTS)))))
@@ -81,12 +82,16 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
               .agg(F.max("_keep").alias("_keep"), F.sum("_size").alias("_size")))
     # Two different texts under one SHA-256 digest would leave two rows here;
     # the job then stops instead of joining rows to the wrong group.
-    groups = (merged.groupBy("_digest")
-              .agg(F.max("_keep").alias("keep_id"), F.max("_size").alias("group_size"),
-                   F.count("*").alias("_texts"))
-              .where(F.when(F.col("_texts") == 1, True)
-                     .otherwise(F.raise_error(F.lit("different texts share a digest")).cast("boolean"))))
-    return (slim.join(groups, "_digest", "left")
-            .select(F.col("_id").alias("doc_id"), "keep_id", "group_size",
-                    F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    F.lower(F.hex("_digest")).alias("text_sha256"), "_raw"))
+    groups = stage_table(
+        merged.groupBy("_digest")
+        .agg(F.max("_keep").alias("keep_id"), F.max("_size").alias("group_size"), F.count("*").alias("_texts"))
+        .where(F.when(F.col("_texts") == 1, True)
+               .otherwise(F.raise_error(F.lit("different texts share a digest")).cast("boolean")))
+        .drop("_texts"), "copy-groups")
+    # Rows of a salted group stay where they are; the short list of these groups comes to them.
+    hot_groups = groups.join(F.broadcast(hot), "_digest").drop("_hot")
+    placed = (slim.join(F.broadcast(hot_groups), "_digest")
+              .unionByName(slim.join(F.broadcast(hot), "_digest", "left_anti").join(groups, "_digest")))
+    return placed.select(F.col("_id").alias("doc_id"), "keep_id", "group_size",
+                         F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                         F.lower(F.hex("_digest")).alias("text_sha256"), "_raw")
