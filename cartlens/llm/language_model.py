@@ -33,8 +33,8 @@ from cartlens.llm.shared import shared_folder, stage_table, text_or_empty, text_
 from cartlens.llm.words import hash_words, mix
 
 DISCOUNT = 0.75
-GRAMS_PER_SHARD = 2_000_000
-SLICE_BYTES = 6 << 20
+GRAMS_PER_SHARD = 1_000_000
+SLICE_BYTES = 3 << 20
 _END = np.uint64(0x5BD1E995A5A5F00D)
 _STEPS = 20  # steps of a stored probability per power of ten
 
