@@ -75,31 +75,45 @@ class Sequence:
         high = (self._select(i, 1) - i).astype(np.uint64)
         return high << np.uint64(self.low_bits) | self._low(i)
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
-        """The first place whose value is not below each of ``values`` (``n`` where there is none)."""
-        values = values.astype(np.uint64)
+    def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, found): the first place whose value is not below each value, and whether it is equal."""
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
         last = int(self.zeros[-1]) + 64 - int(np.bitwise_count(self.high[-1]))
         inside = high < last
         bucket = np.where(inside, high, 0)
-        end = self._select(bucket, 0) - bucket
-        begin = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), 0) - bucket + 1, 0)
+        # The values of a high part are the ones right after the zero that closes the part before.
+        at = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), 0) + 1, 0)
+        begin = at - bucket
+        word = at >> 6
+        after = ~self.high[np.minimum(word, len(self.high) - 1)] >> (at & 63).astype(np.uint64)
+        run = np.bitwise_count(~after & (after - np.uint64(1))).astype(np.int64)
+        end = begin + run
+        over = np.flatnonzero((after == 0) | (word >= len(self.high)))  # the run goes on in the next word
+        end[over] = self._select(bucket[over], 0) - bucket[over]
+        stop = end.copy()
         wanted = values & np.uint64((1 << self.low_bits) - 1)
-        while (open_ := begin < end).any():
-            middle = (begin + end) >> 1
-            below = open_ & (self._low(np.minimum(middle, max(self.n - 1, 0))) < wanted)
-            begin = np.where(below, middle + 1, begin)
-            end = np.where(open_ & ~below, middle, end)
-        return np.where(inside, begin, self.n)
+        open_ = np.flatnonzero(begin < end)
+        while len(open_):
+            middle = (begin[open_] + end[open_]) >> 1
+            below = self._low(middle) < wanted[open_]
+            begin[open_] = np.where(below, middle + 1, begin[open_])
+            end[open_] = np.where(below, end[open_], middle)
+            open_ = open_[begin[open_] < end[open_]]
+        found = inside & (begin < stop)
+        maybe = np.flatnonzero(found)
+        found[maybe] = self._low(begin[maybe]) == wanted[maybe]
+        return np.where(inside, begin, self.n), found
+
+    def successor(self, values: np.ndarray) -> np.ndarray:
+        """The first place whose value is not below each of ``values`` (``n`` where there is none)."""
+        return self._search(values.astype(np.uint64))[0]
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, or -1."""
         if not self.n or not len(values):
             return np.full(len(values), -1)
-        at = self.successor(values)
-        known = at < self.n
-        known[known] = self.access(at[known]) == values[known].astype(np.uint64)
-        return np.where(known, at, -1)
+        place, found = self._search(values.astype(np.uint64))
+        return np.where(found, place, -1)
 
 
 def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.elias_fano import Sequence, encode, load_arrays, save_arrays
 from cartlens.llm.shared import shared_folder, stage_table, text_or_empty, text_slices
-from cartlens.llm.words import hash_words, mix
+from cartlens.llm.words import distinct, hash_words, mix
 
 DISCOUNT = 0.75
 GRAMS_PER_SHARD = 1_000_000
@@ -103,10 +103,11 @@ class Level:
 
     def _successors(self, shard: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         contexts, starts, words = (self.sequence(shard, x) for x in ("contexts", "starts", "words"))
-        distinct, which = np.unique(context, return_inverse=True)
-        row = contexts.find(distinct)
+        new = np.diff(context, prepend=-1) != 0  # keys come in order
+        which, one_each = np.cumsum(new) - 1, context[new]
+        row = contexts.find(one_each)
         known = np.flatnonzero(row >= 0)
-        begin, end, base = (np.zeros(len(distinct), np.int64) for _ in range(3))
+        begin, end, base = (np.zeros(len(one_each), np.int64) for _ in range(3))
         begin[known] = starts.access(row[known])
         end[known] = starts.access(row[known] + 1)
         later = known[begin[known] > 0]
@@ -123,15 +124,15 @@ class Model:
 
     def nodes(self, tokens: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
         """Per level, the node of the n-gram that ends at each token, or -1."""
-        distinct, which = np.unique(tokens, return_inverse=True)
-        words = self.levels[0].find(distinct, self.n_words)[which]
+        keys, which = distinct(tokens)
+        words = self.levels[0].find(keys, self.n_words)[which]
         yield words
         nodes = words
         for level in self.levels[1:]:
             keys, at = successor_keys(nodes, words, first, self.n_words)
-            distinct, which = np.unique(keys, return_inverse=True)
+            keys, which = distinct(keys)
             nodes = np.full(len(words), -1)
-            nodes[at] = level.find(distinct, self.n_words)[which]
+            nodes[at] = level.find(keys, self.n_words)[which]
             yield nodes
 
     def log_probabilities(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +195,8 @@ def _count(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[p
                 often[known] = model.levels[0].read(nodes[known], "counts") > 1
                 nodes, words = (np.where(often, x, -1) for x in (nodes, words))
             keys, _ = successor_keys(nodes, words, first, model.n_words)
-        keys, n = np.unique(keys, return_counts=True)
+        keys, which = distinct(keys)
+        n = np.bincount(which, minlength=len(keys))
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["key", "n"])
 
 
@@ -220,12 +222,12 @@ def _write_level(grams: DataFrame, folder: str, model: Model | None, n_tokens: i
             total = np.full(len(n), n_tokens)
         else:
             context, word = np.divmod(keys.astype(np.int64), n_words)
-            distinct, start, which = np.unique(context, return_index=True, return_inverse=True)
+            contexts, start, which = np.unique(context, return_index=True, return_inverse=True)
             largest = word[np.append(start[1:], len(word)) - 1] + 1
             base = np.cumsum(largest) - largest
-            arrays |= (encode(distinct, "contexts") | encode(np.append(start, len(word)), "starts")
+            arrays |= (encode(contexts, "contexts") | encode(np.append(start, len(word)), "starts")
                        | encode(base[which] + word, "words"))
-            total = model.levels[-1].read(distinct, "counts")[which]
+            total = model.levels[-1].read(contexts, "counts")[which]
         save_arrays(level.path(shard), arrays | {"codes": to_code((n - DISCOUNT) / total)})
         return pd.DataFrame({"shard": [shard], "size": [len(n)]})
 

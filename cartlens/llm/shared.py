@@ -64,14 +64,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths.astype(np.int64))
+        texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+        ends = bounds[1:] - bounds[0]
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
-            rows = batch.slice(start, stop - start)
-            joined = "".join(x or "" for x in rows.column(column).to_pylist()).encode()
             offsets = np.concatenate([[0], ends[start:stop] - before])
-            yield rows, offsets, np.frombuffer(joined, np.uint8)
+            yield batch.slice(start, stop - start), offsets, data[before:ends[stop - 1]]
             start = stop

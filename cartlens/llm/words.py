@@ -1,34 +1,20 @@
 """Words of many texts at once, as 64-bit hashes in numpy.
 
 A word is a maximal run of bytes other than the space and 0x09 to 0x0D, with
-A-Z lower-cased.  Word hashes come from one polynomial prefix sum over the
-bytes, so the work per byte is a few vector operations and no Python loop
-runs over words.
+A-Z lower-cased.  All words are hashed together, eight bytes at a time, so no
+Python loop runs over words.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
-_LOWER[65:91] += np.uint64(32)
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base ** 0, 1, ... modulo 2 ** 64, at least ``n`` of them, kept for the next call."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        table = np.full(max(n, 1 << 16), base, np.uint64)
-        table[0] = 1
-        table = np.multiply.accumulate(table)
-        if n <= 8 << 20:
-            _powers[base] = table
-    return table[:n]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,9 +41,15 @@ def hash_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | cut[1:n]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LOWER[data] * _power_table(_BASE, n), out=prefix[1:])
-    hashes = mix((prefix[end] - prefix[begin]) * _power_table(_INVERSE, n)[begin])
+    # Eight bytes can be read from every place on.
+    eight = np.ndarray(n, "<u8", np.concatenate([_LOWER[data], np.zeros(8, np.uint8)]), strides=(1,))
+    length = end - begin
+    hashes = length.astype(np.uint64)
+    left = np.arange(len(begin))
+    for done in range(0, int(length.max(initial=0)), 8):
+        left = left[length[left] > done]
+        part = eight[begin[left] + done] & _FIRST_BYTES[np.minimum(length[left] - done, 8)]
+        hashes[left] = mix(hashes[left] * np.uint64(0x9E3779B97F4A7C15) ^ part)
     return hashes, np.searchsorted(begin, offsets)
 
 
@@ -77,3 +69,13 @@ def hash_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.
         word = np.where(at + k <= last, hashes[np.minimum(at + k, last)] if len(at) else 0, 0).astype(np.uint64)
         total = total * np.uint64(0xD6E8FEB86659FD93) + word
     return mix(total), out_first
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(values, which): the sorted distinct values, and for every key the place of its value."""
+    coded = pa.array(keys).dictionary_encode()
+    values = coded.dictionary.to_numpy()
+    order = np.argsort(values)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return values[order], place[coded.indices.to_numpy()]
