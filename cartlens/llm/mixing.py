@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float
     columns: ``mix_pass`` (from 0), ``mix_words``, ``mix_weight`` (of the source) and
     ``mix_at`` (0 to 1: sorting by it interleaves the sources at their weights
     throughout).  A NULL source counts as the source "".  Documents without
-    words are read once and carry no weight.  Rows that repeat are read as
+    words carry no weight and are read once, with the documents around them.  Rows that repeat are read as
     often as they occur.  An empty table gives no rows.
     """
     if (max_passes is None) == (entropy is None):
@@ -102,4 +102,4 @@ def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float
             .where((F.col("mix_words") == 0) & (F.col("mix_pass") == 0)
                    | (F.col("mix_words") > 0) & (F.col("_start") < F.col("_budget")))
             .select(*docs.columns, "mix_pass", "mix_words", F.coalesce("mix_weight", F.lit(0.0)).alias("mix_weight"),
-                    F.coalesce(F.col("_start") / F.col("_budget"), F.lit(0.0)).alias("mix_at")))
+                    F.coalesce(F.try_divide("_start", "_budget"), F.lit(0.0)).alias("mix_at")))

@@ -78,7 +78,7 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda m: m["n_symbols"] * 100 > m["n_words"] * 30),
     Rule("shouting", lambda m: m["n_shouts"] * 100 > m["n_words"] * 30),
-    Rule("word length", lambda m: ~(m["word_chars"] / m["n_words"]).between(2, 25)),
+    Rule("word length", lambda m: (m["word_chars"] < m["n_words"] * 2) | (m["word_chars"] > m["n_words"] * 25)),
     Rule("repeated lines", lambda m: m["n_dup_lines"] * 100 > m["n_words"] * 5),
 )
 RULES = BASE_RULES + STYLE_RULES
