@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +54,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if found:
         spark.sparkContext.setCheckpointDir(found)
         return found
-    os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 

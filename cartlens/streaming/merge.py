@@ -16,13 +16,12 @@ which late rows arrive, or how often a batch is replayed.
 
 Target layout.  The table is split into ``buckets`` hash buckets of
 order_id.  A batch rewrites only the buckets it touches, into a fresh folder
-``data/<batch>-<uuid>/bucket=<b>``, and then commits a small record
-``_log/batch=<id>`` that names the current folder of every bucket.  Readers
-use the newest commit only, so a batch that dies half-way leaves no trace
-in the table, and a batch replayed after a restart (Spark re-runs the last
-uncommitted batch with the same id) either finds its commit and skips, or
-writes a new folder and commits it.  Progress of the stream itself is kept
-in Spark's checkpoint folder, so a restarted query resumes where it stopped.
+``data/<uuid>/bucket=<b>``, and then commits a small record ``_log/<uuid>``
+with the next version number and the current folder of every bucket.  Readers
+use the newest complete commit only, so a batch that dies half-way leaves no
+trace in the table and blocks no later one.  Batch ids play no part: a batch
+that is replayed merges the same rows again, which changes nothing, and a
+stream that starts anew with another checkpoint folder adds to the table.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cartlens.sources import latest_per_key
 from cartlens.sources.schemas import ORDER_LINES
@@ -40,6 +38,7 @@ from cartlens.sources.schemas import ORDER_LINES
 ITEM_KEY = ["order_id", "product_id"]
 ITEM_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered", "loaded_at"]
 DEFAULT_BUCKETS = 64
+COMMIT = "version long, commit string, bucket int, path string"
 
 
 def item_stream(spark: SparkSession, folders: list[str], files_per_batch: int = 1) -> DataFrame:
@@ -68,27 +67,26 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{target}/_log")
-    except AnalysisException:
-        return None
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def current_files(spark: SparkSession, target: str) -> tuple[int, dict[int, str]]:
-    """(last committed batch id or -1, {bucket: folder}) of the target table.
+    """(newest version or -1, {bucket: folder}) of the target table.
 
     The commit record holds one row per bucket, so at most ``buckets`` small
-    rows reach the driver.
+    rows reach the driver.  A log that exists but cannot be read is an error.
     """
-    log = _commits(spark, target)
-    if log is None:
+    log_path = f"{target}/_log"
+    if not _exists(spark, log_path):
         return -1, {}
-    last = log.agg(F.max("batch")).first()[0]
-    if last is None:
+    log = spark.read.schema(COMMIT).option("recursiveFileLookup", "true").parquet(log_path)
+    newest = log.agg(F.max(F.struct("version", "commit")).alias("m")).select("m.*").first()
+    if newest["version"] is None:
         return -1, {}
-    rows = log.where(F.col("batch") == last).select("bucket", "path").collect()
-    return int(last), {int(r["bucket"]): r["path"] for r in rows}
+    rows = log.where(F.col("commit") == newest["commit"]).select("bucket", "path").collect()
+    return newest["version"], {r["bucket"]: r["path"] for r in rows}
 
 
 def read_merged_items(spark: SparkSession, target: str) -> DataFrame:
@@ -99,23 +97,20 @@ def read_merged_items(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ORDER_LINES).parquet(*files.values()).select(*ITEM_COLUMNS)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, target: str,
-                buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_batch(batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert one micro-batch into the target table and commit it."""
     spark = batch.sparkSession
-    last, files = current_files(spark, target)
-    if batch_id <= last:
-        return  # already committed before a restart: replay changes nothing
+    version, files = current_files(spark, target)
     # The collapsed batch feeds both the bucket list and the rewrite; keep it
     # so the micro-batch source is read once.
     rows = valid_items(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _rewrite_buckets(spark, rows, batch_id, target, buckets, files)
+        _rewrite_buckets(spark, rows, version + 1, target, buckets, files)
     finally:
         rows.unpersist()
 
 
-def _rewrite_buckets(spark: SparkSession, rows: DataFrame, batch_id: int, target: str,
+def _rewrite_buckets(spark: SparkSession, rows: DataFrame, version: int, target: str,
                      buckets: int, files: dict[int, str]) -> None:
     """Rewrite the buckets ``rows`` touch into a new folder, then commit them."""
     # At most ``buckets`` distinct values reach the driver.
@@ -127,14 +122,13 @@ def _rewrite_buckets(spark: SparkSession, rows: DataFrame, batch_id: int, target
     if old_paths:
         old = spark.read.schema(ORDER_LINES).parquet(*old_paths).select(*ITEM_COLUMNS)
         rows = valid_items(old.unionByName(rows.select(*ITEM_COLUMNS)))
-    folder = f"{target}/data/{batch_id}-{uuid.uuid4().hex}"
+    commit = uuid.uuid4().hex
+    folder = f"{target}/data/{commit}"
     (rows.select(*ITEM_COLUMNS, _bucket(buckets).alias("bucket")).write.mode("errorifexists")
      .option("compression", "zstd").partitionBy("bucket").parquet(folder))
     files.update({b: f"{folder}/bucket={b}" for b in touched})
-    # The batch id is the partition value of the record's folder.
-    record = spark.createDataFrame([(int(b), p) for b, p in sorted(files.items())],
-                                   "bucket int, path string")
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{target}/_log/batch={batch_id}")
+    record = spark.createDataFrame([(version, commit, int(b), p) for b, p in sorted(files.items())], COMMIT)
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{target}/_log/{commit}")
 
 
 def merge_stream(items: DataFrame, target: str, checkpoint: str,
@@ -146,7 +140,7 @@ def merge_stream(items: DataFrame, target: str, checkpoint: str,
     folder to resume after a stop or a failure.
     """
     writer = (items.writeStream
-              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, target, buckets))
+              .foreachBatch(lambda df, _: merge_batch(df, target, buckets))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

@@ -12,7 +12,7 @@ from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number, group_row_number, running_totals
 from cartlens.operators.stats import exact_quantiles
 from cartlens.plans.reference import reference_sql
-from conftest import assert_same_rows, data_dir, duck_rows
+from row_checks import assert_same_rows, data_dir, duck_rows
 
 
 def _scored_rows(n=300, seed=7):

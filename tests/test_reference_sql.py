@@ -4,7 +4,7 @@ import pytest
 
 from cartlens.jobs import JOBS
 from cartlens.plans.reference import reference_sql, reference_sql_names
-from conftest import assert_same_rows, data_dir, duck_rows
+from row_checks import assert_same_rows, data_dir, duck_rows
 
 NAMES = reference_sql_names()
 

@@ -4,6 +4,8 @@ import datetime
 import os
 import tempfile
 
+import pytest
+
 from cartlens.sources.schemas import ORDER_LINES
 from cartlens.streaming import merge_batch, merge_late_items, read_merged_items
 
@@ -63,12 +65,27 @@ def test_restart_and_replay_give_the_one_batch_result(spark):
         _write(spark, a, rows, i)
     merged = merge_late_items(spark, [a, b], target, stream, buckets=4)
     assert _rows(merged) == _expected()
-    # Replaying a committed batch id, or re-sending rows already merged, changes nothing.
+    # Merging rows again changes nothing.
     again = spark.createDataFrame(FILES_A[0] + FILES_A[3], ORDER_LINES)
-    merge_batch(again, 0, target, buckets=4)
-    assert _rows(read_merged_items(spark, target)) == _expected()
-    merge_batch(again, 1000, target, buckets=4)
+    merge_batch(again, target, buckets=4)
     assert _rows(read_merged_items(spark, target)) == _expected()
+    # A commit that died half-way leaves its folder behind and blocks nothing.
+    os.makedirs(os.path.join(target, "_log", "died", "_temporary", "0"))
+    # A new checkpoint folder on an old table adds rows and loses none.
+    late = os.path.join(run, "late")
+    _write(spark, late, [(9, 19, 1, 0, _t(9)), (9, 20, 2, 0, None)], 0)
+    merged = merge_late_items(spark, [late], target, os.path.join(run, "stream2"), buckets=4)
+    assert sorted(r[:2] for r in _rows(merged.select("order_id", "product_id"))) == sorted(
+        [r[:2] for r in _expected()] + [(9, 19), (9, 20)])
+
+
+def test_an_unreadable_log_is_an_error(spark):
+    target = tempfile.mkdtemp(prefix="merge-test-")
+    os.makedirs(os.path.join(target, "_log", "broken"))
+    with open(os.path.join(target, "_log", "broken", "part-0.parquet"), "w") as file:
+        file.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        read_merged_items(spark, target)
 
 
 def test_batch_size_does_not_change_the_result(spark):
