@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 
 
 def group_pairs(presence: DataFrame, group: str, item: str,
-                carry: list[str] | None = None, rows_per_bucket: int = 4096,
-                max_buckets: int = 64) -> DataFrame:
+                carry: list[str] | None = None, rows_per_bucket: int = 4096) -> DataFrame:
     """Rows (group, item_a, item_b, carried_a.., carried_b..) with item_a < item_b.
 
     ``presence`` must hold each (group, item) at most once.
     """
     carry = carry or []
     sizes = presence.groupBy(group).agg(F.count("*").alias("_n"))
-    buckets = F.least(F.lit(max_buckets),
-                      F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
     sized = (presence.join(sizes, group)
              .withColumn("_s", buckets.cast("int"))
              .withColumn("_b", F.pmod(F.xxhash64(F.col(item)), F.col("_s")).cast("int")))
