@@ -16,6 +16,8 @@ import pyarrow as pa
 from cartlens.llm.shared import open_store
 
 _BIT = np.arange(64, dtype=np.uint64)
+# For each byte, the places of its one bits, in order (then those of its zeros).
+_ONES_OF_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
 
 def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
@@ -51,24 +53,26 @@ class Sequence:
         """Position of the ``k``-th bit (from 0) that equals ``bit``."""
         before = self.ones if bit else self.zeros
         word = np.searchsorted(before, k, "right") - 1
-        left = (k - before[word]).astype(np.int64)
+        left = (k - before[word]).astype(np.uint8)
         bits = self.high[word] if bit else ~self.high[word]
-        place = np.zeros(len(k), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            part = np.bitwise_count(bits & np.uint64((1 << width) - 1)).astype(np.int64)
+        place = word * 64
+        for width in (32, 16, 8):  # halve the word until the bit's byte is left
+            part = np.bitwise_count(bits & np.uint64((1 << width) - 1))
             over = left >= part
-            left -= np.where(over, part, 0)
-            place += np.where(over, width, 0)
-            bits = np.where(over, bits >> np.uint64(width), bits)
-        return word * 64 + place
+            left -= over * part
+            skipped = over * np.uint8(width)
+            place += skipped
+            bits >>= skipped
+        return place + _ONES_OF_BYTE[bits.astype(np.uint8), left]
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         if not self.low_bits:
             return np.zeros(len(i), np.uint64)
         at = i * self.low_bits
-        first = self.low[at >> 3] >> (at & 7).astype(np.uint64)
-        rest = self.low[(at >> 3) + 1] << (8 - (at & 7)).astype(np.uint64)
-        return (first | rest) & np.uint64((1 << self.low_bits) - 1)
+        value = self.low[at >> 3] >> (at & 7).astype(np.uint64)
+        if self.low_bits > 57:  # may reach into a ninth byte
+            value |= self.low[(at >> 3) + 1] << (8 - (at & 7)).astype(np.uint64)
+        return value & np.uint64((1 << self.low_bits) - 1)
 
     def access(self, i: np.ndarray) -> np.ndarray:
         """The values at places ``i``."""

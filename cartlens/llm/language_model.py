@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.elias_fano import Sequence, encode, load_arrays, save_arrays
 from cartlens.llm.shared import shared_folder, stage_table, text_or_empty, text_slices
-from cartlens.llm.words import distinct, hash_words, mix
+from cartlens.llm.words import count_values, distinct, hash_words, mix
 
 DISCOUNT = 0.75
 GRAMS_PER_SHARD = 1_000_000
@@ -130,7 +130,7 @@ class Model:
         nodes = words
         for level in self.levels[1:]:
             keys, at = successor_keys(nodes, words, first, self.n_words)
-            keys, which = distinct(keys)
+            keys, which = distinct(keys, often=False)
             nodes = np.full(len(words), -1)
             nodes[at] = level.find(keys, self.n_words)[which]
             yield nodes
@@ -195,8 +195,7 @@ def _count(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[p
                 often[known] = model.levels[0].read(nodes[known], "counts") > 1
                 nodes, words = (np.where(often, x, -1) for x in (nodes, words))
             keys, _ = successor_keys(nodes, words, first, model.n_words)
-        keys, which = distinct(keys)
-        n = np.bincount(which, minlength=len(keys))
+        keys, n = count_values(keys)
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["key", "n"])
 
 

@@ -71,11 +71,35 @@ def hash_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.
     return mix(total), out_first
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(values, which): the sorted distinct values, and for every key the place of its value."""
+def distinct(keys: np.ndarray, often: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(values, which): the sorted distinct values, and for every key the place of its value.
+
+    Hashing is faster where values repeat ``often``, sorting where most are different.
+    """
+    if not often:
+        order = np.argsort(keys)
+        values = keys[order]
+        new = _changes(values)
+        which = np.empty(len(keys), np.int64)
+        which[order] = np.cumsum(new) - 1
+        return values[new], which
     coded = pa.array(keys).dictionary_encode()
     values = coded.dictionary.to_numpy()
     order = np.argsort(values)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     return values[order], place[coded.indices.to_numpy()]
+
+
+def count_values(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(values, n): the sorted distinct values and how often each occurs."""
+    keys = np.sort(keys)
+    start = np.flatnonzero(_changes(keys))
+    return keys[start], np.diff(start, append=len(keys))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
