@@ -70,6 +70,8 @@ JOBS = {
     "candidate_strategy_benchmark": candidates.candidate_strategy_benchmark,
     "new_product_targets": candidates.new_product_targets,
     "missed_targets": candidates.missed_targets,
+    "missed_target_breakdown": candidates.missed_target_breakdown,
+    "new_target_breakdown": candidates.new_target_breakdown,
     "prediction_points": forecasting.prediction_points,
     "temporal_holdout_split": forecasting.temporal_holdout_split,
     "rolling_behaviour_features": forecasting.rolling_behaviour_features,
