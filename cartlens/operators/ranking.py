@@ -21,7 +21,7 @@ _LOW_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 
 def global_row_number(df: DataFrame, order: list[Column], out_col: str = "rank_no",
                       partitions: int | None = None) -> DataFrame:
-    """Number every row 1..n in ``order`` (which must be a total order)."""
+    """Number every row 1..n in ``order`` (which must be a total order), as a 64-bit integer."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = F.monotonically_increasing_id()
@@ -36,7 +36,7 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "rank_n
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
     return (ranged.join(bounded_broadcast(offsets.select("_part", "_offset"), n), "_part")
-            .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(out_col, F.col("_offset") + F.col("_local"))
             .drop("_mid", "_part", "_local", "_offset"))
 
 
@@ -53,7 +53,7 @@ def group_row_number(df: DataFrame, group: list[str], order: list[Column],
     numbered = global_row_number(df, keyed, "_global_no", partitions)
     starts = numbered.groupBy(*group).agg(F.min("_global_no").alias("_start"))
     return (numbered.join(starts, group)
-            .withColumn(out_col, (F.col("_global_no") - F.col("_start") + 1).cast("int"))
+            .withColumn(out_col, F.col("_global_no") - F.col("_start") + 1)
             .drop("_global_no", "_start"))
 
 

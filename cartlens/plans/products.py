@@ -97,7 +97,7 @@ def high_volume_high_reorder_products(spark, source) -> DataFrame:
                    & (F.col("reorder_rate") >= F.col("reorder_median")))
     ranked = global_row_number(kept, [F.col("total_purchases").desc(), F.col("product_id").asc()])
     return ranked.select("product_id", "product_name", "total_purchases", "unique_customers",
-                         "reorder_rate", "rank_no")
+                         "reorder_rate", F.col("rank_no").cast("int").alias("rank_no"))
 
 
 def lower_volume_high_reorder_products(spark, source) -> DataFrame:
@@ -112,7 +112,7 @@ def lower_volume_high_reorder_products(spark, source) -> DataFrame:
              F.col("product_id").asc()]
     return global_row_number(kept, order).select(
         "product_id", "product_name", "department", "total_purchases", "unique_customers",
-        "reorder_rate", "rank_no")
+        "reorder_rate", F.col("rank_no").cast("int").alias("rank_no"))
 
 
 def department_product_performance(spark, source) -> DataFrame:

@@ -22,9 +22,18 @@ ORDER_COLUMNS = ["user_id", "eval_set", "order_number", "order_dow",
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed Parquet table with its explicit schema."""
+    """Read one landed Parquet table with its explicit schema.
+
+    A column that the files lack would be read as NULL without a word, so it
+    raises a ValueError instead.
+    """
     path = os.path.join(root, f"{name}.parquet")
-    return spark.read.schema(schemas.LANDED[name]).parquet(path)
+    schema = schemas.LANDED[name]
+    landed = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in schema.names if c.lower() not in landed]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str],
@@ -126,7 +135,8 @@ class ShopData:
     def product_dim(self) -> DataFrame:
         """Products with aisle and department names (NULL when unknown).
 
-        Aisles and departments are fixed-size lookups, so they are broadcast.
+        Aisles and departments are small lookups; the planner broadcasts them
+        while their size statistics allow it.
         """
         return (self.products
                 .join(self.aisles, "aisle_id", "left")

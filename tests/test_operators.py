@@ -12,6 +12,7 @@ from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number, group_row_number, running_totals
 from cartlens.operators.stats import exact_quantiles
 from cartlens.plans.reference import reference_sql
+from cartlens.sources import read_landed
 from row_checks import assert_same_rows, data_dir, duck_rows
 
 
@@ -80,6 +81,7 @@ def test_row_numbers_and_running_totals(spark):
     df = spark.createDataFrame(rows, "g string, k int, v int").repartition(6)
     got = global_row_number(df, [F.col("g"), F.col("k")], "n").select("g", "k", "n").collect()
     want = {(g, k): i + 1 for i, (g, k, _) in enumerate(sorted(rows))}
+    assert global_row_number(df, [F.col("g"), F.col("k")], "n").schema["n"].dataType.typeName() == "long"
     assert {(r["g"], r["k"]): r["n"] for r in got} == want
     per = group_row_number(df, ["g"], [F.col("k").desc()], "r").collect()
     for r in per:
@@ -117,3 +119,9 @@ def test_name_pairs_match_sql_at_low_thresholds(spark, sf):
     assert rows, "thresholds leave no pairs to compare"
     got = frequently_bought_together(spark, root, min_orders=2, k=10000000)
     assert_same_rows(got, cols, rows)
+
+
+def test_landed_table_without_a_column_is_refused(spark, tmp_path):
+    spark.createDataFrame([(1, "fruit")], "aisle_id int, label string").write.parquet(f"{tmp_path}/aisles.parquet")
+    with pytest.raises(ValueError, match="lacks the columns aisle$"):
+        read_landed(spark, str(tmp_path), "aisles")
