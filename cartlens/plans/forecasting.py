@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
 from cartlens.plans.metrics import order_baskets
+from cartlens.session import materialize
 from cartlens.sources import ShopData, shop_data
 from cartlens.sources.sinks import write_parquet
 
@@ -251,4 +252,5 @@ def baseline_rows(final: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 def forecast_baseline_metrics(spark, source, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Quality of simple baselines on each customer's latest (final) point."""
     points = holdout_frame(prediction_points_frame(shop_data(spark, source), horizon))
-    return baseline_rows(points.where(F.col("split") == "final"), horizon)
+    # Every baseline reads the final points: compute them once.
+    return baseline_rows(materialize(points.where(F.col("split") == "final")), horizon)

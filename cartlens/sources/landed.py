@@ -93,8 +93,14 @@ class ShopData:
                               ORDER_COLUMNS)
 
     def lines(self, name: str) -> DataFrame:
-        """One item file with one row per (order_id, product_id), latest row."""
-        return latest_per_key(self.table(name), ["order_id", "product_id"],
+        """One item file with one row per (order_id, product_id), latest row.
+
+        Rows are partitioned by order before repeats collapse.  Few items
+        repeat, so combining them first would save little, and the join to
+        orders and per-order sums reuse this partitioning.
+        """
+        return latest_per_key(self.table(name).repartition("order_id"),
+                              ["order_id", "product_id"],
                               ["loaded_at"], ["add_to_cart_order", "reordered"])
 
     @cached_property
@@ -105,7 +111,7 @@ class ShopData:
         """
         both = (self.prior_lines.withColumn("eval_set", F.lit("prior"))
                 .unionByName(self.train_lines.withColumn("eval_set", F.lit("train"))))
-        return latest_per_key(both, ["order_id", "product_id"], ["loaded_at"],
+        return latest_per_key(both.repartition("order_id"), ["order_id", "product_id"], ["loaded_at"],
                               ["add_to_cart_order", "reordered", "eval_set"])
 
     @cached_property
