@@ -83,6 +83,7 @@ JOBS = {
     "blend_weight_search": forecast_models.blend_weight_search,
     "build_customer_forecast_master": forecast_models.build_customer_forecast_master,
     "forecast_summary": forecast_models.forecast_summary,
+    "forecast_comparison": forecast_models.forecast_comparison,
     "ranking_dataset": recommend.ranking_dataset,
     "inference_dataset": recommend.inference_dataset,
     "customer_split": recommend.customer_split,

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions import clip
+from cartlens.functions import clip, percent
 from cartlens.operators.evaluation import regression_metrics
 from cartlens.operators.learn import check_no_leakage, fit_gbt, score, select_config
 from cartlens.operators.stats import exact_quantiles
 from cartlens.session import materialize
 from cartlens.plans.forecasting import (BASKET_FEATURES, HISTORY_FEATURES, ROLLING_FEATURES,
                                         TARGETS, holdout_frame, prediction_points_frame,
-                                        with_basket_dynamics, with_rolling_behaviour)
+                                        baseline_rows, with_basket_dynamics,
+                                        with_rolling_behaviour)
 from cartlens.sources import ShopData, shop_data
 from cartlens.sources.sinks import write_parquet
 from cartlens.operators.joins import bounded_broadcast
@@ -220,3 +221,24 @@ def forecast_quality(points: DataFrame) -> DataFrame:
     return (rr.select(F.lit("next_reorder_rate").alias("target"), "points", "mae", "rmse", "r2")
             .unionByName(bs.select(F.lit("next_basket_size").alias("target"), "points", "mae",
                                    "rmse", "r2")))
+
+
+def compare_errors(models: DataFrame, baselines: DataFrame) -> DataFrame:
+    """One row per (target, baseline): both mean absolute errors and the percent the model saves.
+
+    Baselines without an absolute error, such as yes/no rules, have no row.
+    """
+    model = models.select("target", "points", F.col("mae").alias("model_mae"))
+    simple = (baselines.where(F.col("mae").isNotNull())
+              .select("target", "baseline", F.col("mae").alias("baseline_mae")))
+    saved = F.col("baseline_mae") - F.col("model_mae")
+    return simple.join(model, "target").select(
+        "target", "baseline", "points", "model_mae", "baseline_mae",
+        percent(saved, "baseline_mae").alias("improvement"))
+
+
+def forecast_comparison(spark, source) -> DataFrame:
+    """Reorder-rate and basket-size forecasts against their baselines on the latest points."""
+    points = split_points(shop_data(spark, source))
+    return compare_errors(forecast_quality(points),
+                          baseline_rows(points.where(F.col("split") == "final")))

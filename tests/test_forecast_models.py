@@ -48,3 +48,12 @@ def test_basket_size_beats_every_baseline(points, baselines):
                for b in ("historical", "recent_3", "previous"))
     assert m["mae"] < best
     assert scored.where(F.col("expected_basket_size") < 1).count() == 0
+
+
+def test_comparison_states_the_share_of_the_error_saved(spark):
+    models = spark.createDataFrame([("basket", 10, 3.0), ("rate", 10, 0.5)], "target string, points long, mae double")
+    baselines = spark.createDataFrame(
+        [("basket", "previous", 4.0), ("rate", "previous", 0.4), ("gap", "rule", None)],
+        "target string, baseline string, mae double")
+    got = {r["target"]: r["improvement"] for r in fm.compare_errors(models, baselines).collect()}
+    assert got == {"basket": pytest.approx(25.0), "rate": pytest.approx(-25.0)}
