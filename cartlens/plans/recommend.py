@@ -35,9 +35,10 @@ NEGATIVE_RATIO = 5
 SEED = 42
 POPULARITY_SCORE = "product_purchase_count"
 
-# Boosted ranker: depth 6, learning rate 0.05, row and feature subsampling 0.8.
-BOOSTED_PARAMS = {"maxIter": 120, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8,
-                  "featureSubsetStrategy": "0.8"}
+# Boosted ranker: shallow trees with large leaves.  Chosen by recall@10 on customers
+# set apart from the train split, where trees of depth 6 did worse.
+BOOSTED_PARAMS = {"maxIter": 120, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8,
+                  "featureSubsetStrategy": "0.8", "minInstancesPerNode": 100}
 
 # Settings compared by the tuning job: name -> Spark ML GBT parameters.
 TUNING_CONFIGS = {
@@ -57,11 +58,16 @@ FORBIDDEN = ["target", "is_target", "previously_bought"]
 
 # ---- datasets ---------------------------------------------------------------
 
-def ranking_frame(data: ShopData) -> DataFrame:
-    """Train customers' hybrid candidates, 17 features and the 0/1 target."""
+def ranking_frame(data: ShopData, popularity: DataFrame | None = None) -> DataFrame:
+    """Train customers' hybrid candidates, 17 features and the 0/1 target.
+
+    Product popularity comes from the ``popularity`` items, by default the
+    prior items of the train customers.
+    """
     customers = train_customers(data)
-    cands = hybrid_frame(data, customers=customers)
-    rows = attach_features(data, cands, customers, history_of(data, customers))
+    popularity = history_of(data, customers) if popularity is None else popularity
+    cands = hybrid_frame(data, customers=customers, popularity=popularity)
+    rows = attach_features(data, cands, customers, popularity)
     targets = target_frame(data).select("user_id", "product_id", F.lit(1).alias("_t"))
     return (rows.join(targets, ["user_id", "product_id"], "left")
             .withColumn("target", F.coalesce("_t", F.lit(0)).cast("int")).drop("_t"))
@@ -246,8 +252,10 @@ def ranking_report(scored: DataFrame, score_col: str, ks=KS) -> DataFrame:
 def popularity_ranking_metrics(spark, source) -> DataFrame:
     """Quality of ranking validation candidates by product purchase count."""
     rows = with_split(ranking_frame(shop_data(spark, source))).where(F.col("split") == "valid")
-    return ranking_report(rows.withColumn("_score", F.col(POPULARITY_SCORE).cast("double")),
-                          "_score")
+    scored = rows.select("user_id", "product_id", "target",
+                         F.col(POPULARITY_SCORE).cast("double").alias("_score"))
+    # The metrics read the rows several times: compute them once.
+    return ranking_report(materialize(scored), "_score")
 
 
 def _scored_validation(rows: DataFrame) -> dict[str, DataFrame]:
@@ -322,8 +330,12 @@ def positive_rate_diagnostics(spark, source) -> DataFrame:
 # ---- recommendations ------------------------------------------------------------
 
 def recommendations_frame(data: ShopData, k: int = 20) -> DataFrame:
-    """Top-k scored candidates of every test customer with names and departments."""
-    rows = materialize(ranking_frame(data))
+    """Top-k scored candidates of every test customer with names and departments.
+
+    The ranker learns from and scores with product popularity over all prior
+    orders, so a product looks equally popular in both.
+    """
+    rows = materialize(ranking_frame(data, popularity=history_of(data)))
     check_no_leakage(RANKING_FEATURES, FORBIDDEN)
     model = fit_gbt(downsample_negatives(rows), RANKING_FEATURES, "target", "classifier",
                     BOOSTED_PARAMS)
