@@ -68,6 +68,9 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_id
     Columns: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text, end
     exclusive), ``first_doc_id`` (the smallest id that has one of its chunks) and
     ``repeated`` (false where this document is the first and keeps the passage).
+    Neighbouring chunks must reach ``least_bytes`` together.  They are then split
+    into spans of which this document is the first holder throughout, or nowhere,
+    so every chunk stays in the first document that has it.
     A passage that repeats inside one document only is no match, and rows that
     repeat an id count as one document.  NULL and empty texts and rows without
     an id have no spans.
@@ -78,18 +81,25 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_id
     repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
                 .where("first_doc_id < _last").drop("_last"))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    begins = F.coalesce((F.col("start") > F.lag("end").over(in_order)).cast("int"), F.lit(1))
-    return (chunks.join(repeated, "digest")
-            .withColumn("_begins", begins).withColumn("_span", F.sum("_begins").over(in_order))
-            .groupBy("doc_id", "_span")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("end") - F.col("start") >= least_bytes)
-            .select("doc_id", "start", "end", "first_doc_id", (F.col("first_doc_id") < F.col("doc_id")).alias("repeated")))
+    apart = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
+    turns = apart | (F.col("repeated") != F.lag("repeated").over(in_order))
+    spans = (chunks.join(repeated, "digest").withColumn("repeated", F.col("first_doc_id") < F.col("doc_id"))
+             .withColumn("_apart", apart.cast("int")).withColumn("_turns", turns.cast("int"))
+             .withColumn("_run", F.sum("_apart").over(in_order)).withColumn("_span", F.sum("_turns").over(in_order))
+             .groupBy("doc_id", "_run", "_span", "repeated")
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")))
+    run = Window.partitionBy("doc_id", "_run")
+    return (spans.withColumn("_bytes", F.max("end").over(run) - F.min("start").over(run))
+            .where(F.col("_bytes") >= least_bytes)
+            .select("doc_id", "start", "end", "first_doc_id", "repeated"))
 
 
 def without_repeats(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_id", text_col: str = "text"
                     ) -> DataFrame:
-    """``docs`` with every repeated span cut from all texts but the first that has it."""
+    """``docs`` with every repeated span cut from all texts but the first that has it.
+
+    A character that lies only partly in a span stays.
+    """
     cuts = (repeated_spans(docs, least_bytes, id_col, text_col).where("repeated")
             .groupBy(F.col("doc_id").alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end")))
                                                            .alias("_cuts")))
@@ -101,8 +111,13 @@ def without_repeats(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_i
                 return text
             raw, at, kept = text.encode(), 0, []
             for span in own:
-                kept.append(raw[at:span["start"]])
-                at = max(at, span["end"])
+                start, end = span["start"], span["end"]
+                while start < len(raw) and raw[start] & 0xC0 == 0x80:
+                    start += 1
+                while end < len(raw) and raw[end] & 0xC0 == 0x80:
+                    end -= 1
+                kept.append(raw[at:start])
+                at = max(at, start, end)
             return b"".join([*kept, raw[at:]]).decode(errors="ignore")
         return texts.combine(spans, one)
 

@@ -122,6 +122,17 @@ def test_repeated_passages_are_found_and_cut(docs, none):
     assert repeated_passages.repeated_spans(none).count() == 0
 
 
+def test_every_repeated_passage_stays_in_its_first_document(spark):
+    # The second and third text share a passage that the first one lacks.
+    before, added, after = prose(21, 80), "été " + prose(22, 60) + " été", prose(23, 80)
+    texts = {1: f"{before} {after}", 2: f"{before} {added} {after}", 3: f"{before} {added} {after}"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in repeated_passages.without_repeats(table).collect()}
+    assert cut[1] == texts[1] and added in cut[2] and len(cut[2]) < len(texts[2]) - 300 and len(cut[3]) < 100
+    spans = [r for r in repeated_passages.repeated_spans(table).collect() if r.doc_id == 2]
+    assert {(r.first_doc_id, r.repeated) for r in spans} == {(1, True), (2, False)}
+
+
 def test_rule_measures_match_a_plain_count(docs, none):
     texts = made_up_texts()
     for r in rules.measured(docs.where("doc_id is not null"), rules.cascade(docs)).collect():
