@@ -181,18 +181,18 @@ def _tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, first
 
 
-def _count(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], model: Model | None, min_count: int) -> Iterator[pa.RecordBatch]:
     """Words, or the n-grams one longer than the model's, with their counts in each slice."""
     for _, offsets, data in text_slices(batches, 0, SLICE_BYTES):
         keys, first = _tokens(offsets, data)
         if model:
-            # A longer n-gram can only be frequent if the shorter one that ends it is.
+            # A longer n-gram can only reach min_count if the shorter one that ends it does.
             *_, nodes = found = list(model.nodes(keys, first))
             words = np.where(nodes >= 0, found[0], -1)
-            if len(found) == 1:
+            if len(found) == 1 and min_count > 1:
                 known = np.flatnonzero(nodes >= 0)
                 often = np.zeros(len(nodes), bool)
-                often[known] = model.levels[0].read(nodes[known], "counts") > 1
+                often[known] = model.levels[0].read(nodes[known], "counts") >= min_count
                 nodes, words = (np.where(often, x, -1) for x in (nodes, words))
             keys, _ = successor_keys(nodes, words, first, model.n_words)
         keys, n = count_values(keys)
@@ -261,12 +261,12 @@ def _write_rests(grams: DataFrame, level: Level, n_words: int) -> None:
      .groupBy("shard").applyInPandas(write, "shard long").count())
 
 
-def train(docs: DataFrame, order: int = 3, min_count: int = 2, text_col: str = "text") -> Model:
+def train(docs: DataFrame, order: int = 3, min_count: int = 1, text_col: str = "text") -> Model:
     """A model of all words of ``docs`` and of their n-grams up to ``order``.
 
-    N-grams of two words and more are kept from ``min_count`` occurrences on; the
-    rest of their probability goes to the shorter n-gram.  With no documents
-    every word is unknown.
+    All n-grams are kept.  A higher ``min_count`` drops those of two words and more
+    that occur less often, and their probability goes to the shorter n-gram.  With
+    no documents every word is unknown.
     """
     folder = shared_folder(docs.sparkSession, "ngrams")
     texts = docs.select(text_or_empty(text_col).alias("text"))
@@ -274,7 +274,7 @@ def train(docs: DataFrame, order: int = 3, min_count: int = 2, text_col: str = "
     n_tokens = n_words = 0
     for n in range(1, order + 1):
         current = model
-        grams = (texts.mapInArrow(lambda b: _count(b, current), "key long, n long")
+        grams = (texts.mapInArrow(lambda b: _count(b, current, min_count), "key long, n long")
                  .groupBy("key").agg(F.sum("n").alias("n")))
         grams = stage_table(grams if n == 1 else grams.where(F.col("n") >= min_count), f"grams-{n}")
         if n == 1:

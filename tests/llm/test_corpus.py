@@ -239,6 +239,17 @@ def test_language_model_matches_counts(spark, docs, none):
     assert language_model.score(docs, language_model.train(none)).count() == docs.count()
 
 
+def test_language_model_keeps_ngrams_seen_once(spark):
+    table = spark.createDataFrame([(1, "p q r s")], "doc_id long, text string")
+    got = language_model.score(table, language_model.train(table)).first().score
+    # Every n-gram has a quarter of its context's weight, and three quarters go to the shorter one.
+    one = .25 / 5
+    two = .25 + .75 * one
+    three = .25 + .75 * two
+    expected = np.log10(one) + np.log10(two) + 3 * np.log10(three)
+    assert expected - 0.5 < got <= expected + 1e-9
+
+
 def test_quality_model_on_held_out_documents(spark, none):
     rows = [(i, prose(i, 150 + i) + (" ### %%% $$$" * 60 if i % 3 == 0 else "") + prose(i + 999, 150), int(i % 3 > 0))
             for i in range(240)]
