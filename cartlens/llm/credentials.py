@@ -21,7 +21,7 @@ STRONG = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
-    "bare_secret": (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
+    "bare_secret": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     "login": (r"""(?i:\b(?:user|username|login|client_?id|account))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+""", 0, 1),
     "endpoint": (r"""\b(?:https?|ftp|s3|jdbc:[a-z]+|postgres|mysql|mongodb|redis)://[^\x09-\x0D\x20"'<>]+""", 0, 1),
 }

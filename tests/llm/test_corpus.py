@@ -154,13 +154,15 @@ def test_secrets_and_linked_parts(spark, none):
     bare = "Zm9vYmFyYmF6cXV4" + "Q29ycmVjdEhvcnNlQmF0" + "dGVy"
     texts = {1: f"é token = 'abcdefgh12' and password: short then {'0a' * 20}",
              2: f"AKIA{'B' * 16} goes with {bare} at https://store.example/x", 3: f"only {bare} here",
-             4: f"AKIA{'B' * 16} {'far ' * 200} {bare}", 5: None, 6: "token: secret: abcdefghij"}
+             4: f"AKIA{'B' * 16} {'far ' * 200} {bare}", 5: None, 6: "token: secret: abcdefghij",
+             7: f"aws_access_key_id=AKIA{'B' * 16}\naws_secret_access_key={bare}\n", 8: f"aws_secret_access_key={bare}"}
     got = {r.doc_id: r for r in credentials.find_credentials(
         spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     spans = {i: [(s.kind, texts[i][s.start:s.end]) for s in r.found] for i, r in got.items()}
     assert spans[1] == [("assign", "token = 'abcdefgh12"), ("hex", "0a" * 20)]
     assert [k for k, _ in spans[2]] == ["access", "bare_secret", "endpoint"] and spans[2][1][1] == bare
     assert spans[3] == [] and [k for k, _ in spans[4]] == ["access"] and spans[5] == [] and spans[6] == []
+    assert spans[7] == [("access", f"AKIA{'B' * 16}"), ("bare_secret", bare)] and spans[8] == []
     assert credentials.find_credentials(none).count() == 0
 
 
