@@ -1,8 +1,9 @@
 """Passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash over the last bytes decides where a chunk ends, so text
-that is inserted or removed moves only the chunks around it, and the same
-passage gives the same chunks wherever it stands.  Chunks are compared by
+A chunk ends where a gear rolling hash over the last bytes is the smallest of
+some stretch of text, so text that is inserted or removed moves only the chunks
+around it, and the same passage gives the same chunks wherever it stands.  No
+stretch is without an end, so no long passage is missed.  Chunks are compared by
 digest.  Neighbouring repeated chunks form one span; a span must be longer
 than what documents share by chance or as a common short line.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from cartlens.llm.shared import stage_table, text_or_empty, text_slices
 from cartlens.llm.words import mix
 
-MEAN_CHUNK, LEAST_CHUNK, LARGEST_CHUNK = 32, 8, 256
+LEAST_CHUNK = 8
+STRETCH = 64  # a power of two; chunks have about half of it on average
 _WINDOW = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -35,16 +37,24 @@ def chunk_ends(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     for width in (1, 2, 4, 8):
         shifted = gear[:-width] << np.uint32(width)
         gear[width:] += shifted
-    cuts = np.flatnonzero((gear >> np.uint32(8) & np.uint32(0xFFFF)) < (1 << 16) // MEAN_CHUNK) + 1
-    # Both conditions look at nearby text of the same document only.
-    text_start = offsets[np.searchsorted(offsets, cuts, "left") - 1]
-    cuts = cuts[(np.diff(cuts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK) & (cuts - text_start >= _WINDOW)]
-    ends = np.union1d(cuts, offsets[1:])
-    ends = ends[ends > 0]
-    before = np.concatenate([[0], ends])[:len(ends)]
-    extra = (ends - before - 1) // LARGEST_CHUNK  # cuts that a long chunk needs
-    nth = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    return np.union1d(ends, np.repeat(before, extra) + LARGEST_CHUNK * nth)
+    # The hash in the high half and the place in the low half, reduced to the least of each stretch.
+    least = mix(gear) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(data), dtype=np.uint64)
+    width = 1
+    while width < STRETCH:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    # A stretch, and the bytes that its hashes cover, lie in one text.
+    inside = np.ones(len(data) + _WINDOW, bool)
+    crossing = (offsets[:, None] + np.arange(1 - STRETCH, _WINDOW - 1)).ravel()
+    inside[crossing[crossing >= 0]] = False
+    places = (least[inside[:len(least)]] & np.uint64(0xFFFFFFFF)).astype(np.int64) + 1
+    cuts, last = [], -LEAST_CHUNK
+    for cut in places[np.diff(places, prepend=-1) != 0].tolist():
+        if cut - last >= LEAST_CHUNK:
+            cuts.append(cut)
+            last = cut
+    ends = np.union1d(np.array(cuts, np.int64), offsets[1:])
+    return ends[ends > 0]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

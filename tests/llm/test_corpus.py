@@ -133,6 +133,19 @@ def test_every_repeated_passage_stays_in_its_first_document(spark):
     assert {(r.first_doc_id, r.repeated) for r in spans} == {(1, True), (2, False)}
 
 
+def test_a_shared_passage_has_common_chunks_wherever_it_stands():
+    passages = [prose(1000 + k, 51)[:250] for k in range(1500)] + ["the " * 60, "a " * 110, "to be " * 40]
+    around = [prose(k, 30) for k in range(4)]
+    for k, passage in enumerate(passages):
+        texts = [f"{around[j]} {passage} {around[j + 1]}".encode() for j in (0, 2)]
+        offsets = np.cumsum([0, *map(len, texts)])
+        raw = b"".join(texts)
+        ends = repeated_passages.chunk_ends(offsets, np.frombuffer(raw, np.uint8)).tolist()
+        chunks = [(a >= len(texts[0]), raw[a:b]) for a, b in zip([0, *ends], ends)]
+        second = {c for late, c in chunks if late}
+        assert sum(len(c) for late, c in chunks if not late and c in second) >= 64, k
+
+
 def test_rule_measures_match_a_plain_count(docs, none):
     texts = made_up_texts()
     for r in rules.measured(docs.where("doc_id is not null"), rules.cascade(docs)).collect():
