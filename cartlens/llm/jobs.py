@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import (credentials, exact, language_model, mixing, near_copies, packing, quality_model,
-                          repeated_passages, rules, token_files)
+from cartlens.llm import (credentials, exact, hard_negatives, language_model, mixing, near_copies, packing,
+                          quality_model, repeated_passages, rules, spelling, token_files, top_products)
 from cartlens.llm.shared import documents
 from cartlens.llm.tokens import default_tokenizer
 
@@ -92,3 +92,21 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(documents(spark, folder), default_tokenizer(), 4096)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; one label in seven is moved on, as a labelling mistake would."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return top_products.largest_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard form of every word of the documents, after one word in 97 has lost a letter."""
+    return spelling.spelling_variants(spelling.word_counts(documents(spark, folder), slip_every=97))
