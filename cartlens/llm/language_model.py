@@ -1,17 +1,21 @@
 """An n-gram language model of a corpus in Elias-Fano tries, and scores of texts under it.
 
-Spark counts the n-grams of all training documents, level by level: an n-gram
-is only counted where the shorter ones inside it were kept.  Each level is
-split by hash into shards of bounded size, and one task writes a shard as one
-file in the shared folder:
+Spark counts the n-grams of all training documents, level by level.  Tasks count
+what they read, pack the counts by shard, and one task adds up each shard and
+writes it as one file in the shared folder, so every level is shuffled once:
 
-* level 1 holds the hashes of all words, in order; a word's place is its number;
+* level 1 holds the hashes of all words, in order, with their counts; a word's
+  place is its number;
 * higher levels hold the contexts (places in the level below), monotone
   pointers to each context's successors, and the successors' word numbers,
   raised by the last number of the context before so that the whole sequence
   grows.  A successor is found by a search relative to its context;
 * probabilities are smoothed by absolute discounting and kept in a byte each.
 
+A shard has all successors of its contexts.  Only contexts that hold more than a
+thousandth of all tokens are spread over all shards; there are fewer than a
+thousand of these at any size, so the model carries their list.
+
 Scoring tasks memory-map the shards, so executors share their pages and only
 what is read takes memory.
 """
@@ -20,10 +24,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +35,14 @@ from cartlens.llm.shared import shared_folder, stage_table, text_or_empty, text_
 from cartlens.llm.words import count_values, distinct, hash_words, mix
 
 DISCOUNT = 0.75
-GRAMS_PER_SHARD = 1_000_000
+TOKENS_PER_SHARD = 2_000_000
+BYTES_PER_WORD_SHARD = 64 << 20
+HOT_SHARE = 1000
 SLICE_BYTES = 3 << 20
+_KEYS_AT_ONCE = 3_000_000
 _END = np.uint64(0x5BD1E995A5A5F00D)
 _STEPS = 20  # steps of a stored probability per power of ten
+_NONE = np.zeros(0, np.int64)
 
 
 def to_code(p: np.ndarray) -> np.ndarray:
@@ -47,73 +53,112 @@ def to_code(p: np.ndarray) -> np.ndarray:
 _FROM_CODE = 10.0 ** (-np.arange(256) / _STEPS)
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((mix(keys) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: first all low bytes, last all high ones, which compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of several packed arrays, one after the other."""
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+                           for x in column])
+
+
+def _runs(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(value, places) for each value of ``group``, with the places in order."""
+    order = np.argsort(group, kind="stable")
+    start = np.flatnonzero(np.diff(group[order], prepend=-1))
+    for a, b in zip(start.tolist(), np.append(start[1:], len(order)).tolist()):
+        yield int(group[order[a]]), order[a:b]
 
 
 @dataclass
 class Level:
-    """The shards of one level: ``sizes`` has the number of n-grams of each."""
+    """The shards of one level.
+
+    ``sizes`` has the number of n-grams of each shard; ``hot`` the contexts that are
+    spread over all shards, with their counts and what they leave to unseen successors.
+    """
     folder: str
     order: int
-    sizes: list[int]
+    sizes: np.ndarray
+    width: int = 0  # keys are context * width + word
+    hot: np.ndarray = field(default_factory=lambda: _NONE)
+    hot_counts: np.ndarray = field(default_factory=lambda: _NONE)
+    hot_rests: np.ndarray = field(default_factory=lambda: _NONE)
     opened: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.before = np.concatenate([[0], np.cumsum(self.sizes)])
+
     def __getstate__(self) -> dict:
-        return {"folder": self.folder, "order": self.order, "sizes": self.sizes, "opened": {}}
-
-    @cached_property
-    def before(self) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(self.sizes)])
-
-    def arrays(self, shard: int, kind: str = "grams") -> dict[str, np.ndarray]:
-        if (kind, shard) not in self.opened:
-            self.opened[kind, shard] = load_arrays(self.path(shard, kind))
-        return self.opened[kind, shard]
-
-    def path(self, shard: int, kind: str = "grams") -> str:
-        return f"{self.folder}/{kind}-{self.order}-{shard:06d}"
-
-    def sequence(self, shard: int, name: str) -> Sequence:
-        if (name, shard) not in self.opened:
-            self.opened[name, shard] = Sequence(self.arrays(shard), name)
-        return self.opened[name, shard]
-
-    def read(self, nodes: np.ndarray, name: str, kind: str = "grams") -> np.ndarray:
-        """A value of each node (a place in the level, not -1)."""
-        shard = np.searchsorted(self.before, nodes, "right") - 1
-        out = np.zeros(len(nodes), np.float64 if name == "counts" else np.uint8)
-        for s in np.unique(shard):
-            mine = shard == s
-            out[mine] = self.arrays(int(s), kind)[name][nodes[mine] - self.before[s]]
-        return out
-
-    def find(self, keys: np.ndarray, n_words: int) -> np.ndarray:
-        """The node of each key, or -1.  Keys are word hashes, or context * ``n_words`` + word, sorted."""
-        out = np.full(len(keys), -1)
-        if not self.sizes:
-            return out
-        shard = _shard_of(keys, len(self.sizes))
-        for s in np.unique(shard):
-            mine = np.flatnonzero(shard == s)
-            place = (self.sequence(int(s), "words").find(keys[mine]) if self.order == 1
-                     else self._successors(int(s), *np.divmod(keys[mine].astype(np.int64), n_words)))
-            out[mine] = np.where(place >= 0, place + self.before[s], -1)
-        return out
-
-    def _successors(self, shard: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        contexts, starts, words = (self.sequence(shard, x) for x in ("contexts", "starts", "words"))
-        new = np.diff(context, prepend=-1) != 0  # keys come in order
-        which, one_each = np.cumsum(new) - 1, context[new]
-        row = contexts.find(one_each)
-        known = np.flatnonzero(row >= 0)
-        begin, end, base = (np.zeros(len(one_each), np.int64) for _ in range(3))
-        begin[known] = starts.access(row[known])
-        end[known] = starts.access(row[known] + 1)
-        later = known[begin[known] > 0]
-        base[later] = words.access(begin[later] - 1).astype(np.int64) + 1
-        place = words.find(base[which] + word)
-        return np.where((place >= begin[which]) & (place < end[which]), place, -1)
+        return self.__dict__ | {"opened": {}}
+
+    def path(self, shard: int) -> str:
+        return f"{self.folder}/level-{self.order}-{shard:06d}"
+
+    def arrays(self, shard: int) -> dict:
+        """A shard's arrays and sequences."""
+        if shard not in self.opened:
+            arrays = load_arrays(self.path(shard))
+            names = {name.partition(".")[0] for name in arrays if "." in name}
+            self.opened[shard] = arrays | {name: Sequence(arrays, name) for name in names}
+        return self.opened[shard]
+
+    def _of_hot(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places, which): the sorted ``keys`` with a hot context, and which context it is."""
+        begin, end = (np.searchsorted(keys, (self.hot + k) * self.width) for k in (0, 1))
+        which = np.repeat(np.arange(len(begin)), end - begin)
+        return np.arange(len(which)) - (np.cumsum(end - begin) - end)[which], which
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key: a word hash, or context * ``width`` + word; these in order."""
+        spread = keys
+        if self.order > 1:
+            spread = keys // self.width
+            places, _ = self._of_hot(keys)
+            spread[places] = keys[places]
+        return ((mix(spread) >> np.uint64(32)) * np.uint64(len(self.sizes)) >> np.uint64(32)).astype(np.int64)
+
+    def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(number, training count) of each word hash; -1 and 0 if unknown."""
+        found, counts = np.full(len(hashes), -1), np.zeros(len(hashes))
+        for shard, mine in _runs(self.shard_of(hashes)):
+            if self.sizes[shard]:
+                place = self.arrays(shard)["words"].find(hashes[mine])
+                known = place >= 0
+                found[mine[known]] = place[known] + self.before[shard]
+                counts[mine[known]] = self.arrays(shard)["counts"][place[known]]
+        return found, counts
+
+    def successors(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(node, probability, rest) for keys in order: -1 and 0 if unknown, and what the context leaves to others."""
+        nodes, direct, rest = np.full(len(keys), -1), np.zeros(len(keys)), np.ones(len(keys))
+        for shard, mine in _runs(self.shard_of(keys)):
+            if not self.sizes[shard]:
+                continue
+            arrays = self.arrays(shard)
+            context, word = np.divmod(keys[mine], self.width)
+            new = np.diff(context, prepend=-1) != 0
+            which, one_each = np.cumsum(new) - 1, context[new]
+            row = arrays["contexts"].find(one_each)
+            known = np.flatnonzero(row >= 0)
+            begin, end, base = (np.zeros(len(one_each), np.int64) for _ in range(3))
+            begin[known] = arrays["starts"].access(row[known])
+            end[known] = arrays["starts"].access(row[known] + 1)
+            later = known[begin[known] > 0]
+            base[later] = arrays["words"].access(begin[later] - 1).astype(np.int64) + 1
+            left = np.ones(len(one_each))
+            left[known] = _FROM_CODE[arrays["rests"][row[known]]]
+            rest[mine] = left[which]
+            place = arrays["words"].find(base[which] + word)
+            held = (place >= begin[which]) & (place < end[which])
+            nodes[mine[held]] = place[held] + self.before[shard]
+            direct[mine[held]] = _FROM_CODE[arrays["codes"][place[held]]]
+        places, hot = self._of_hot(keys)
+        rest[places] = self.hot_rests[hot]
+        return nodes, direct, rest
 
 
 @dataclass
@@ -122,52 +167,48 @@ class Model:
     n_tokens: int
     n_words: int
 
-    def nodes(self, tokens: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
-        """Per level, the node of the n-gram that ends at each token, or -1."""
+    def steps(self, tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
+        """Per level and token: the node of the n-gram that ends there (or -1), and two numbers.
+
+        They are the word's count and 0 on the first level, and on the others the
+        n-gram's probability and what its context leaves to the shorter n-gram.
+        """
         keys, which = distinct(tokens)
-        words = self.levels[0].find(keys, self.n_words)[which]
-        yield words
+        words, counts = (x[which] for x in self.levels[0].words(keys))
+        yield words, counts, np.zeros(len(tokens))
         nodes = words
         for level in self.levels[1:]:
             keys, at = successor_keys(nodes, words, first, self.n_words)
             keys, which = distinct(keys, often=False)
-            nodes = np.full(len(words), -1)
-            nodes[at] = level.find(keys, self.n_words)[which]
-            yield nodes
+            found = level.successors(keys)
+            nodes, direct, rest = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
+            for to, values in zip((nodes, direct, rest), found):
+                to[at] = values[which]
+            yield nodes, direct, rest
 
     def log_probabilities(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(log10 probability, training count) of every token after those before it in its text."""
-        starts = first[:-1]
-        before = None
-        for level, nodes in zip(self.levels, self.nodes(tokens, first)):
-            known = np.flatnonzero(nodes >= 0)
-            direct = np.zeros(len(tokens))
-            direct[known] = _FROM_CODE[level.read(nodes[known], "codes")]
-            if before is None:
-                counts = np.zeros(len(tokens))
-                counts[known] = level.read(nodes[known], "counts")
-                # What discounting takes from the known words is the share of unknown ones.
-                p = np.where(nodes >= 0, direct, DISCOUNT * self.n_words / max(self.n_tokens, 1))
-                p = np.maximum(p, 1e-12)
-            else:
-                rest = np.ones(len(tokens))
-                context = np.concatenate([[-1], before[1][:-1]]) if len(tokens) else before[1]
-                context[starts] = -1
-                held = np.flatnonzero(context >= 0)
-                rest[held] = _FROM_CODE[before[0].read(context[held], "rest", "rests")]
-                p = direct + rest * p
-            before = level, nodes
+        steps = self.steps(tokens, first)
+        _, counts, _ = next(steps)
+        # What discounting takes from the known words is the share of unknown ones.
+        p = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.n_words) / max(self.n_tokens, 1)
+        p = np.maximum(p, 1e-12)
+        for _, direct, rest in steps:
+            p = direct + rest * p
         return np.log10(p), counts
 
 
 def successor_keys(contexts: np.ndarray, words: np.ndarray, first: np.ndarray, n_words: int
                    ) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, at): context * ``n_words`` + word for each token ``at`` whose context and word are known."""
-    joined = (contexts[:-1] >= 0) & (words[1:] >= 0)
+    """(keys, at): context * (``n_words`` + 1) + word for each token ``at`` that follows a known context.
+
+    An unknown word has the number ``n_words``: its context still tells what is left to it.
+    """
+    joined = contexts[:-1] >= 0
     inner = first[1:-1]
     joined[inner[(inner > 0) & (inner < len(words))] - 1] = False
     at = np.flatnonzero(joined) + 1
-    return contexts[at - 1] * n_words + words[at], at
+    return contexts[at - 1] * (n_words + 1) + np.where(words[at] >= 0, words[at], n_words), at
 
 
 def _tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,113 +222,115 @@ def _tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, first
 
 
-def _count(batches: Iterator[pa.RecordBatch], model: Model | None, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Words, or the n-grams one longer than the model's, with their counts in each slice."""
+def _count(batches: Iterator[pa.RecordBatch], model: Model | None, level: Level) -> Iterator[pa.RecordBatch]:
+    """Words, or the n-grams one longer than the model's, counted and packed for each shard of ``level``."""
+    def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
+        values, n = count_values(np.concatenate(keys))
+        shards, columns = [], ([], [])
+        for shard, mine in _runs(level.shard_of(values)):
+            shards.append(shard)
+            # Keys come in order, so the steps between them are small.
+            columns[0].append(pack(np.diff(values[mine].astype(np.uint64), prepend=np.uint64(0))))
+            columns[1].append(pack(n[mine].astype(np.uint32)))
+        return pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+                                          ["shard", "steps", "counts"])
+
+    waiting, size = [], 0
     for _, offsets, data in text_slices(batches, 0, SLICE_BYTES):
         keys, first = _tokens(offsets, data)
         if model:
-            # A longer n-gram can only reach min_count if the shorter one that ends it does.
-            *_, nodes = found = list(model.nodes(keys, first))
-            words = np.where(nodes >= 0, found[0], -1)
-            if len(found) == 1 and min_count > 1:
-                known = np.flatnonzero(nodes >= 0)
-                often = np.zeros(len(nodes), bool)
-                often[known] = model.levels[0].read(nodes[known], "counts") >= min_count
-                nodes, words = (np.where(often, x, -1) for x in (nodes, words))
-            keys, _ = successor_keys(nodes, words, first, model.n_words)
-        keys, n = count_values(keys)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["key", "n"])
-
-
-def _write_level(grams: DataFrame, folder: str, model: Model | None, n_tokens: int, n_words: int) -> Level:
-    """Write the counted n-grams (key, n) of the next level, a task for each shard."""
-    order = len(model.levels) + 1 if model else 1
-    shards = max(1, -(-grams.count() // GRAMS_PER_SHARD))
-    level = Level(folder, order, [0] * shards)
-
-    def with_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            shard = _shard_of(b.column(0).to_numpy().view(np.uint64), shards)
-            yield pa.RecordBatch.from_arrays([pa.array(shard), b.column(0), b.column(1)], ["shard", "key", "n"])
-
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        shard = int(group["shard"].iloc[0])
-        keys, n = group["key"].to_numpy().view(np.uint64), group["n"].to_numpy()
-        by_key = np.argsort(keys)
-        keys, n = keys[by_key], n[by_key]
-        arrays = {"counts": n.astype(np.uint32 if n.max() < 1 << 32 else np.uint64)}
-        if order == 1:
-            arrays |= encode(keys, "words")
-            total = np.full(len(n), n_tokens)
-        else:
-            context, word = np.divmod(keys.astype(np.int64), n_words)
-            contexts, start, which = np.unique(context, return_index=True, return_inverse=True)
-            largest = word[np.append(start[1:], len(word)) - 1] + 1
-            base = np.cumsum(largest) - largest
-            arrays |= (encode(contexts, "contexts") | encode(np.append(start, len(word)), "starts")
-                       | encode(base[which] + word, "words"))
-            total = model.levels[-1].read(contexts, "counts")[which]
-        save_arrays(level.path(shard), arrays | {"codes": to_code((n - DISCOUNT) / total)})
-        return pd.DataFrame({"shard": [shard], "size": [len(n)]})
-
-    sizes = stage_table(grams.mapInArrow(with_shard, "shard long, key long, n long")
-                        .groupBy("shard").applyInPandas(write, "shard long, size long"), "level")
-    for shard, size in sizes.collect():  # a row per file
-        level.sizes[shard] = size
-    return level
-
-
-def _write_rests(grams: DataFrame, level: Level, n_words: int) -> None:
-    """For each n-gram of a level, write the probability that its kept successors leave to others."""
-    before, shards = level.before, len(level.sizes)
-    kept = (grams.groupBy(F.expr(f"key div {n_words}").alias("node"))
-            .agg(F.sum(F.col("n") - DISCOUNT).alias("kept")))
-    bounds = F.array(*[F.lit(int(x)) for x in before[1:]])
-    shard = F.size(F.filter(bounds, lambda b: b <= F.col("node")))
-    every = kept.sparkSession.range(shards).select(F.col("id").alias("shard"), F.lit(-1).cast("long").alias("node"),
-                                                   F.lit(0.0).alias("kept"))
-
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        s = int(group["shard"].iloc[0])
-        group = group[group["node"] >= 0]
-        rest = np.zeros(level.sizes[s], np.uint8)
-        nodes = group["node"].to_numpy()
-        if len(nodes):
-            rest[nodes - before[s]] = to_code(1 - group["kept"].to_numpy() / level.read(nodes, "counts"))
-        save_arrays(level.path(s, "rests"), {"rest": rest})
-        return pd.DataFrame({"shard": [s]})
-
-    (kept.select(shard.cast("long").alias("shard"), "node", "kept").unionByName(every)
-     .groupBy("shard").applyInPandas(write, "shard long").count())
-
-
-def train(docs: DataFrame, order: int = 3, min_count: int = 1, text_col: str = "text") -> Model:
-    """A model of all words of ``docs`` and of their n-grams up to ``order``.
-
-    All n-grams are kept.  A higher ``min_count`` drops those of two words and more
-    that occur less often, and their probability goes to the shorter n-gram.  With
-    no documents every word is unknown.
+            found = [nodes for nodes, _, _ in model.steps(keys, first)]
+            keys, _ = successor_keys(found[-1], found[0], first, model.n_words)
+        waiting.append(keys)
+        size += len(keys)
+        if size >= _KEYS_AT_ONCE:
+            yield packed(waiting)
+            waiting, size = [], 0
+    if size:
+        yield packed(waiting)
+
+
+def _write_shard(group: pa.Table, level: Level, n_tokens: int) -> pa.Table:
+    """Add up the counts of a shard and write it; return its size and what concerns hot contexts."""
+    shard = group["shard"][0].as_py()
+    keys = np.concatenate([np.cumsum(unpack([x], np.uint64)) for x in group["steps"]])
+    n = unpack(group["counts"], np.uint32).astype(np.int64)
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    keys, n = keys[start], np.add.reduceat(n, start)
+    wide = n.max() >= 1 << 32
+    hot = successors = _NONE
+    if level.order == 1:
+        arrays = encode(keys, "words") | {"counts": n.astype(np.uint64 if wide else np.uint32)}
+    else:
+        context, word = np.divmod(keys.astype(np.int64), level.width)
+        begin = np.flatnonzero(np.diff(context, prepend=-1))
+        end = np.append(begin[1:], len(word))
+        contexts, successors_of = context[begin], end - begin
+        which = np.repeat(np.arange(len(begin)), successors_of)
+        total = np.add.reduceat(n, begin)
+        _, hot, mine = np.intersect1d(level.hot, contexts, assume_unique=True, return_indices=True)
+        total[mine], successors = level.hot_counts[hot], successors_of[mine]
+        largest = word[end - 1] + 1
+        arrays = (encode(contexts, "contexts") | encode(np.append(begin, len(word)), "starts")
+                  | encode((np.cumsum(largest) - largest)[which] + word, "words")
+                  | {"codes": to_code((n - DISCOUNT) / total[which]), "rests": to_code(DISCOUNT * successors_of / total)})
+    save_arrays(level.path(shard), arrays)
+    often = np.flatnonzero(n * HOT_SHARE > (n_tokens or n.sum()))
+    return pa.table({"shard": [shard], "size": [len(n)], "tokens": [n.sum()],
+                     "often": pa.array([often]), "often_counts": pa.array([n[often]]),
+                     "hot": pa.array([hot]), "successors": pa.array([successors])})
+
+
+def _write_level(texts: DataFrame, model: Model | None, level: Level) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count and write the n-grams of a level, and fill in what its shards tell.
+
+    Returns the number of tokens, and the n-grams with more than a thousandth of these, with their counts.
+    """
+    n_tokens = model.n_tokens if model else 0
+    written = stage_table(
+        texts.mapInArrow(lambda b: _count(b, model, level), "shard long, steps binary, counts binary")
+        .groupBy("shard").applyInArrow(lambda g: _write_shard(g, level, n_tokens),
+                                       "shard long, size long, tokens long, often array<long>, "
+                                       "often_counts array<long>, hot array<long>, successors array<long>"), "level")
+    sizes = written.select("shard", "size", "tokens").toArrow()  # a row per file
+    level.sizes[sizes["shard"].to_numpy()] = sizes["size"].to_numpy()
+    level.__post_init__()
+    n_tokens = n_tokens or int(sizes["tokens"].to_numpy().sum())
+    often = (written.select("shard", F.explode(F.arrays_zip("often", "often_counts")).alias("o"))
+             .where(F.col("o.often_counts") * HOT_SHARE > n_tokens).select("shard", "o.*").toArrow())
+    nodes = level.before[often["shard"].to_numpy()] + often["often"].to_numpy()
+    in_order = np.argsort(nodes)
+    spread = (written.select(F.explode(F.arrays_zip("hot", "successors")).alias("h"))
+              .groupBy("h.hot").agg(F.sum("h.successors").alias("n")).toArrow())
+    successors = np.zeros(len(level.hot))
+    successors[spread["hot"].to_numpy()] = spread["n"].to_numpy()
+    level.hot_rests = np.where(successors > 0, DISCOUNT * successors / np.maximum(level.hot_counts, 1), 1.0)
+    return n_tokens, nodes[in_order], often["often_counts"].to_numpy()[in_order]
+
+
+def train(docs: DataFrame, order: int = 3, text_col: str = "text") -> Model:
+    """A model of all words of ``docs`` and of all their n-grams up to ``order``.
+
+    A NULL text counts as empty.  With no documents every word is unknown.
     """
     folder = shared_folder(docs.sparkSession, "ngrams")
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    model = None
-    n_tokens = n_words = 0
-    for n in range(1, order + 1):
-        current = model
-        grams = (texts.mapInArrow(lambda b: _count(b, current, min_count), "key long, n long")
-                 .groupBy("key").agg(F.sum("n").alias("n")))
-        grams = stage_table(grams if n == 1 else grams.where(F.col("n") >= min_count), f"grams-{n}")
-        if n == 1:
-            n_words, n_tokens = grams.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        if not grams.take(1):
-            break
-        level = _write_level(grams, folder, model, n_tokens, n_words)
-        if model:
-            _write_rests(grams, model.levels[-1], n_words)
-        if n < order and sum(level.sizes) * n_words >= 1 << 63:
+    n_bytes, n_texts = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    level = Level(folder, 1, np.zeros(1 + n_bytes // BYTES_PER_WORD_SHARD, np.int64))
+    if not n_texts:
+        return Model([level], 0, 0)
+    n_tokens, hot, hot_counts = _write_level(texts, None, level)
+    model = Model([level], n_tokens, int(level.before[-1]))
+    shards = -(-n_tokens // TOKENS_PER_SHARD)
+    for n in range(2, order + 1):
+        if int(model.levels[-1].before[-1]) * (model.n_words + 1) >= 1 << 63:
             raise ValueError("too many n-grams for keys of 64 bits")
-        model = Model([*(model.levels if model else []), level], n_tokens, n_words)
-    return model or Model([Level(folder, 1, [])], 0, 0)
+        level = Level(folder, n, np.zeros(shards, np.int64), model.n_words + 1, hot, hot_counts)
+        _, hot, hot_counts = _write_level(texts, model, level)
+        model = Model([*model.levels, level], n_tokens, model.n_words)
+    return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:

@@ -265,6 +265,44 @@ def test_language_model_keeps_ngrams_seen_once(spark):
     assert expected - 0.5 < got <= expected + 1e-9
 
 
+@pytest.mark.parametrize("hot_share", [1000, 10])
+def test_language_model_matches_brute_force_over_many_shards(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 3000)
+    monkeypatch.setattr(language_model, "BYTES_PER_WORD_SHARD", 9000)
+    monkeypatch.setattr(language_model, "HOT_SHARE", hot_share)
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, rng.integers(0, 60)) % 3000) for _ in range(700)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    model = language_model.train(rows.where("doc_id < 600"))
+    assert len(model.levels[0].sizes) > 2 and len(model.levels[2].sizes) > 2
+    tokens = [[*t.split(), "\n"] for t in texts]
+    grams = [collections.Counter(tuple(t[i:i + n]) for t in tokens[:600] for i in range(len(t) - n + 1))
+             for n in (1, 2, 3)]
+    assert [int(level.before[-1]) for level in model.levels] == [len(g) for g in grams]
+    n_tokens, n_words = sum(grams[0].values()), len(grams[0])
+    after = [collections.Counter(g[:-1] for g in level) for level in grams]
+
+    def coded(p):
+        return 10.0 ** (-int(language_model.to_code(np.array([p]))[0]) / 20)
+
+    def probability(gram):
+        n = len(gram)
+        if n == 1:
+            return (grams[0][gram] - .75 if gram in grams[0] else .75 * n_words) / n_tokens
+        context = gram[:-1]
+        p = probability(gram[1:])
+        if not after[n - 1][context]:
+            return p
+        total = grams[n - 2][context]
+        hot = total * hot_share > n_tokens
+        rest = .75 * after[n - 1][context] / total
+        return (coded((grams[n - 1][gram] - .75) / total) if gram in grams[n - 1] else 0) + (rest if hot else coded(rest)) * p
+
+    for r in language_model.score(rows, model).collect():
+        t = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(probability(tuple(t[max(0, i - 2):i + 1]))) for i in range(len(t))))
+
+
 def test_quality_model_on_held_out_documents(spark, none):
     rows = [(i, prose(i, 150 + i) + (" ### %%% $$$" * 60 if i % 3 == 0 else "") + prose(i + 999, 150), int(i % 3 > 0))
             for i in range(240)]
