@@ -79,8 +79,19 @@ class Sequence:
         high = (self._select(i, 1) - i).astype(np.uint64)
         return high << np.uint64(self.low_bits) | self._low(i)
 
-    def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place, found): the first place whose value is not below each value, and whether it is equal."""
+    def ranges(self, i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at places ``i`` and at the places after them."""
+        at = self._select(i, 1)
+        word, bit = at >> 6, (at & 63).astype(np.uint64)
+        after = self.high[word] >> bit >> np.uint64(1)
+        following = at + 1 + np.bitwise_count(~after & (after - np.uint64(1)))
+        over = np.flatnonzero(after == 0)  # the next one bit is in a later word
+        following[over] = self._select(i[over] + 1, 1)
+        return tuple((place - k).astype(np.uint64) << np.uint64(self.low_bits) | self._low(k)
+                     for place, k in ((at, i), (following, i + 1)))
+
+    def _parts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(begin, end, inside): the places with the high part of each value; not inside: it lies past the last one."""
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
         last = int(self.zeros[-1]) + 64 - int(np.bitwise_count(self.high[-1]))
         inside = high < last
@@ -94,30 +105,44 @@ class Sequence:
         end = begin + run
         over = np.flatnonzero((after == 0) | (word >= len(self.high)))  # the run goes on in the next word
         end[over] = self._select(bucket[over], 0) - bucket[over]
-        stop = end.copy()
-        wanted = values & np.uint64((1 << self.low_bits) - 1)
-        open_ = np.flatnonzero(begin < end)
+        return begin, end, inside
+
+    def _narrow(self, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray, open_: np.ndarray) -> None:
+        """Move each ``begin`` to the first place in its part whose low bits are not below those wanted."""
         while len(open_):
             middle = (begin[open_] + end[open_]) >> 1
             below = self._low(middle) < wanted[open_]
             begin[open_] = np.where(below, middle + 1, begin[open_])
             end[open_] = np.where(below, end[open_], middle)
             open_ = open_[begin[open_] < end[open_]]
-        found = inside & (begin < stop)
-        maybe = np.flatnonzero(found)
-        found[maybe] = self._low(begin[maybe]) == wanted[maybe]
-        return np.where(inside, begin, self.n), found
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The first place whose value is not below each of ``values`` (``n`` where there is none)."""
-        return self._search(values.astype(np.uint64))[0]
+        values = values.astype(np.uint64)
+        begin, end, inside = self._parts(values)
+        self._narrow(begin, end, values & np.uint64((1 << self.low_bits) - 1), np.flatnonzero(begin < end))
+        return np.where(inside, begin, self.n)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, or -1."""
         if not self.n or not len(values):
             return np.full(len(values), -1)
-        place, found = self._search(values.astype(np.uint64))
-        return np.where(found, place, -1)
+        values = values.astype(np.uint64)
+        begin, end, inside = self._parts(values)
+        some = np.flatnonzero(inside & (begin < end))
+        begin, end, wanted = begin[some], end[some], values[some] & np.uint64((1 << self.low_bits) - 1)
+        first = self._low(begin)
+        held = first == wanted
+        # Most parts have one value; only the others are searched.
+        left = np.flatnonzero((first < wanted) & (end - begin > 1))
+        place, stop, low = begin[left] + 1, end[left].copy(), wanted[left]
+        self._narrow(place, stop, low, np.arange(len(left)))
+        maybe = np.flatnonzero(place < end[left])
+        held[left[maybe]] = self._low(place[maybe]) == low[maybe]
+        begin[left] = place
+        out = np.full(len(values), -1)
+        out[some[held]] = begin[held]
+        return out
 
 
 def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.shared import stage_table, text_or_empty
+from cartlens.llm.shared import free_name, stage_table, text_or_empty
 
 HOT_SHARE = 1000
 SALTS = 64
@@ -49,14 +49,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one per group of equal texts, with all columns.
 
-    Rows that repeat an id and its text collapse to one.
+    Rows that repeat an id and its text collapse to one.  A NULL text counts as
+    empty, and a NULL id as smaller than every other.
     """
+    raw, dropped_id, dropped_raw = (free_name(docs, name) for name in ("raw", "dropped_id", "dropped_raw"))
     dropped = (_marked(docs, id_col, text_col).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped_id"), F.col("_raw").alias("_dropped_raw")))
-    rows = docs.withColumn("_raw", F.xxhash64(text_or_empty(text_col)))
-    kept = rows.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped_id"))
-                     & (F.col("_raw") == F.col("_dropped_raw")), "left_anti")
-    return kept.dropDuplicates([id_col, "_raw"]).drop("_raw")
+               .select(F.col("doc_id").alias(dropped_id), F.col("_raw").alias(dropped_raw)))
+    rows = docs.withColumn(raw, F.xxhash64(text_or_empty(text_col)))
+    kept = rows.join(dropped, F.col(id_col).eqNullSafe(F.col(dropped_id))
+                     & (F.col(raw) == F.col(dropped_raw)), "left_anti")
+    return kept.dropDuplicates([id_col, raw]).drop(raw)
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

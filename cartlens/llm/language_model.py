@@ -67,7 +67,8 @@ def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _runs(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """(value, places) for each value of ``group``, with the places in order."""
-    order = np.argsort(group, kind="stable")
+    small = len(group) and group.max() < 1 << 16  # numpy sorts these without comparing them
+    order = np.argsort(group.astype(np.uint16) if small else group, kind="stable")
     start = np.flatnonzero(np.diff(group[order], prepend=-1))
     for a, b in zip(start.tolist(), np.append(start[1:], len(order)).tolist()):
         yield int(group[order[a]]), order[a:b]
@@ -145,8 +146,7 @@ class Level:
             row = arrays["contexts"].find(one_each)
             known = np.flatnonzero(row >= 0)
             begin, end, base = (np.zeros(len(one_each), np.int64) for _ in range(3))
-            begin[known] = arrays["starts"].access(row[known])
-            end[known] = arrays["starts"].access(row[known] + 1)
+            begin[known], end[known] = arrays["starts"].ranges(row[known])
             later = known[begin[known] > 0]
             base[later] = arrays["words"].access(begin[later] - 1).astype(np.int64) + 1
             left = np.ones(len(one_each))

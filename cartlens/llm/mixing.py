@@ -55,23 +55,25 @@ def find_exponent(shares: DataFrame, max_passes: float | None = None, entropy: f
 def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float | None = None,
                 budget: int | None = None, seed: int = 11, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``docs`` once for every pass in which they are read, with all their columns.
+    """``docs`` once for every pass in which they are read, with their columns.
 
     ``budget`` is the number of words to take in all; by default the mix is as
     large as it must be for every document to be read at least once.  Added
     columns: ``mix_pass`` (from 0), ``mix_words``, ``mix_weight`` (of the source) and
     ``mix_at`` (0 to 1: sorting by it interleaves the sources at their weights
-    throughout).  A NULL source counts as the source "".  Documents without
-    words carry no weight and are read once, with the documents around them.  Rows that repeat are read as
-    often as they occur.  An empty table gives no rows.
+    throughout); columns of ``docs`` with these four names are left out.  A NULL
+    source counts as the source "".  Documents without words carry no weight and are
+    read once, with the documents around them.  Rows that repeat are read as often
+    as they occur.  An empty table gives no rows.
     """
     if (max_passes is None) == (entropy is None):
         raise ValueError("give either max_passes or entropy")
     names = {"mix_pass", "mix_words", "mix_weight", "mix_at"} & {c.lower() for c in docs.columns}
     docs = docs.drop(*names)
-    rows = (docs.withColumn("mix_words", count_words(text_col))
-            .withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
-            .withColumn("_spread", F.xxhash64(F.lit(seed), F.col(id_col), text_or_empty(text_col))))
+    # The row travels as one column, so its names meet none of those below.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), count_words(text_col).alias("mix_words"),
+                       F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
+                       F.xxhash64(F.lit(seed), F.col(id_col), text_or_empty(text_col)).alias("_spread"))
     n_blocks = max(1, math.ceil(docs.count() / DOCS_PER_BLOCK))
     block = F.pmod("_spread", F.lit(n_blocks)).alias("_block")
     blocks = stage_table(rows.groupBy("_source", block).agg(F.sum("mix_words").alias("_words")), "mix-blocks")
@@ -95,11 +97,11 @@ def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float
               .where(F.coalesce(F.col("_before") < F.col("_budget"), F.lit(True)))
               .select("_source", "_block", "mix_pass", "mix_weight", "_budget", "_before"))
     inside = (Window.partitionBy("_source", "_block", "mix_pass")
-              .orderBy(F.xxhash64("_spread", "mix_pass"), F.col(id_col)).rowsBetween(Window.unboundedPreceding, 0))
+              .orderBy(F.xxhash64("_spread", "mix_pass"), "_spread").rowsBetween(Window.unboundedPreceding, 0))
     start = F.col("_before") + F.sum("mix_words").over(inside) - F.col("mix_words")
     return (rows.withColumn("_block", block).join(passes, ["_source", "_block"])
             .withColumn("_start", start)
             .where((F.col("mix_words") == 0) & (F.col("mix_pass") == 0)
                    | (F.col("mix_words") > 0) & (F.col("_start") < F.col("_budget")))
-            .select(*docs.columns, "mix_pass", "mix_words", F.coalesce("mix_weight", F.lit(0.0)).alias("mix_weight"),
+            .select("_row.*", "mix_pass", "mix_words", F.coalesce("mix_weight", F.lit(0.0)).alias("mix_weight"),
                     F.coalesce(F.try_divide("_start", "_budget"), F.lit(0.0)).alias("mix_at")))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
-from cartlens.llm.shared import stage_table, text_or_empty, text_slices
+from cartlens.llm.shared import free_name, stage_table, text_or_empty, text_slices
 from cartlens.llm.words import hash_windows, hash_words, mix
 
 MEMBERS_PER_BLOCK = 512
@@ -211,7 +211,18 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall
 
 def one_per_class(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay when one of each class does: the one with the smallest id."""
-    dropped = (near_copies(docs, similarity, width, recall, id_col, text_col)
-               .where("doc_id != class_id").select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    """The rows of ``docs`` that stay, with all columns, when one document of each class does.
+
+    The one with the smallest id stays; NULL is smaller than every other.  A
+    document is known here by a hash of its id and text, so ids may repeat.  Rows that
+    repeat both stay or go together.  Texts without words all stay.
+    """
+    key = F.xxhash64(F.col(id_col), text_or_empty(text_col))
+    keyed = docs.select(key.alias("doc_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    linked = stage_table(near_copies(keyed, similarity, width, recall).where("n_links > 0").select("doc_id", "class_id"),
+                         "classes")
+    staying = (linked.join(keyed.select("doc_id", "id"), "doc_id").groupBy("class_id")
+               .agg(F.min(F.struct("id", "doc_id")).alias("least")).select(F.col("least.doc_id").alias("doc_id")))
+    name = free_name(docs, "dropped")
+    dropped = linked.join(staying, "doc_id", "left_anti").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(dropped, key == F.col(name), "left_anti")

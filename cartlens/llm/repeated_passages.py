@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.shared import stage_table, text_or_empty, text_slices
+from cartlens.llm.shared import free_name, stage_table, text_or_empty, text_slices
 from cartlens.llm.words import mix
 
 LEAST_CHUNK = 8
+HOT_SHARE = 1000
 STRETCH = 64  # a power of two; chunks have about half of it on average
 _WINDOW = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -88,12 +89,24 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_id
     rows = (docs.where(F.col(id_col).isNotNull())
             .select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("_text")))
     chunks = stage_table(rows.mapInArrow(_chunks, "doc_id long, start long, end long, digest long"), "chunks")
-    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-                .where("first_doc_id < _last").drop("_last"))
+    repeated = stage_table(
+        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"),
+                                     F.count("*").alias("_n"))
+        .where("first_doc_id < _last").drop("_last"), "repeated-chunks")
+    # Digests of very common chunks, fewer than a thousand at any size, come to the chunks;
+    # the chunks that have one are dealt out by where they stand.
+    hot = (repeated.where(F.col("_n") * HOT_SHARE > chunks.count())
+           .select("digest", F.col("first_doc_id").alias("_hot")))
+    dealt = (chunks.join(F.broadcast(hot), "digest", "left")
+             .withColumn("digest", F.when(F.col("_hot").isNull(), F.col("digest"))
+                         .otherwise(F.xxhash64("doc_id", "start"))))
+    with_first = (dealt.join(repeated.drop("_n"), "digest", "left")
+                  .withColumn("first_doc_id", F.coalesce("_hot", "first_doc_id"))
+                  .where("first_doc_id is not null"))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     apart = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
     turns = apart | (F.col("repeated") != F.lag("repeated").over(in_order))
-    spans = (chunks.join(repeated, "digest").withColumn("repeated", F.col("first_doc_id") < F.col("doc_id"))
+    spans = (with_first.withColumn("repeated", F.col("first_doc_id") < F.col("doc_id"))
              .withColumn("_apart", apart.cast("int")).withColumn("_turns", turns.cast("int"))
              .withColumn("_run", F.sum("_apart").over(in_order)).withColumn("_span", F.sum("_turns").over(in_order))
              .groupBy("doc_id", "_run", "_span", "repeated")
@@ -108,11 +121,13 @@ def without_repeats(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_i
                     ) -> DataFrame:
     """``docs`` with every repeated span cut from all texts but the first that has it.
 
-    A character that lies only partly in a span stays.
+    A character that lies only partly in a span stays, and so do rows without an
+    id, NULL texts and all other columns.  Ids must be unique: spans are cut by id.
     """
+    cut_id, own_cuts = free_name(docs, "cut_id"), free_name(docs, "cuts")
     cuts = (repeated_spans(docs, least_bytes, id_col, text_col).where("repeated")
-            .groupBy(F.col("doc_id").alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end")))
-                                                           .alias("_cuts")))
+            .groupBy(F.col("doc_id").alias(cut_id)).agg(F.sort_array(F.collect_list(F.struct("start", "end")))
+                                                        .alias(own_cuts)))
 
     @F.pandas_udf("string")
     def cut(texts, spans):
@@ -131,6 +146,6 @@ def without_repeats(docs: DataFrame, least_bytes: int = 64, id_col: str = "doc_i
             return b"".join([*kept, raw[at:]]).decode(errors="ignore")
         return texts.combine(spans, one)
 
-    return (docs.join(cuts, docs[id_col] == F.col("_cut_id"), "left")
-            .withColumn(text_col, F.when(F.col("_cuts").isNull(), F.col(text_col))
-                        .otherwise(cut(F.col(text_col), F.col("_cuts")))).drop("_cut_id", "_cuts"))
+    return (docs.join(cuts, docs[id_col] == F.col(cut_id), "left")
+            .withColumn(text_col, F.when(F.col(own_cuts).isNull(), F.col(text_col))
+                        .otherwise(cut(F.col(text_col), F.col(own_cuts)))).drop(cut_id, own_cuts))

@@ -1,10 +1,11 @@
 """Quality rules as a short-circuit cascade, in DataFrame expressions only.
 
 Each rule rejects documents by a few measures of their text.  On a sample the
-cascade times every rule and counts what it rejects, then tries the rules in
-falling order of rejections per second: most bad documents are settled by the
-cheapest rule that catches them, and later rules are not evaluated for them.
-The order changes only the cost and the rule named first, never the verdict.
+cascade times every rule and notes which documents it rejects.  It then puts first
+the rule with most rejections per second, next the best one for the documents
+that are left, and so on.  Later rules are not evaluated for a rejected document,
+nor are the measures that only they need.  The order changes the cost and the rule
+named first, never the verdict.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_dup_lines": lambda text, words: _repeated_lines(text),
     "n_repeat_words": lambda text, words: _repeated_words(words),
     "n_shouts": lambda text, words: F.regexp_count(text, F.lit("!!")),
+    "n_letters": lambda text, words: F.regexp_count(text, F.lit(r"\p{L}")),
+    "n_distinct_words": lambda text, words: F.size(F.array_distinct(words)),
 }
 
 
@@ -71,6 +74,9 @@ class Rule:
     fails: Callable[[Mapping[str, Column]], Column]
 
 
+# Measures that ``measured`` returns for every document.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 BASE_RULES = (
     Rule("few words", lambda m: m["n_words"] < 10),
     Rule("repeated passages", lambda m: m["n_repeat_words"] * 100 > m["n_words"] * 20),
@@ -80,18 +86,22 @@ STYLE_RULES = (
     Rule("shouting", lambda m: m["n_shouts"] * 100 > m["n_words"] * 30),
     Rule("word length", lambda m: (m["word_chars"] < m["n_words"] * 2) | (m["word_chars"] > m["n_words"] * 25)),
     Rule("repeated lines", lambda m: m["n_dup_lines"] * 100 > m["n_words"] * 5),
+    Rule("few letters", lambda m: m["n_letters"] * 100 < m["word_chars"] * 50),
+    Rule("few different words", lambda m: m["n_distinct_words"] * m["n_distinct_words"] < m["n_words"]),
 )
 RULES = BASE_RULES + STYLE_RULES
 
 
 class _Lazy(Mapping):
-    """Measures as expressions, built only for the rules that read them."""
+    """Measures as expressions, built only for the rules that read them; some may be known already."""
 
-    def __init__(self, text: Column, words: Column):
-        self.text, self.words = text, words
+    def __init__(self, text: Column, words: Column, known: Column | None = None):
+        self.text, self.words, self.known = text, words, known
 
     def __getitem__(self, name: str) -> Column:
-        return MEASURES[name](self.text, self.words)
+        if self.known is not None and name in REPORTED:
+            return self.known[name]
+        return MEASURES[name](self.text, self.words).cast("long")
 
     def __iter__(self):
         return iter(MEASURES)
@@ -107,36 +117,56 @@ def _first_failure(rules: tuple[Rule, ...], measures: Mapping[str, Column]) -> C
     return out
 
 
+def _with_words(text_col: str, body: Callable[[Column, Column], Column]) -> Column:
+    return let(text_or_empty(text_col), lambda t: let(F.regexp_extract_all(t, F.lit(WORD), 0), lambda w: body(t, w)))
+
+
 def rejected_by(text_col: str, rules: tuple[Rule, ...] = RULES) -> Column:
     """Name of the first rule in order that rejects the text, or NULL; later rules are not evaluated."""
-    text = text_or_empty(text_col)
-    return let(text, lambda t: let(F.regexp_extract_all(t, F.lit(WORD), 0),
-                                   lambda w: _first_failure(rules, _Lazy(t, w))))
+    return _with_words(text_col, lambda t, w: _first_failure(rules, _Lazy(t, w)))
 
 
 def measured(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
-    """Every measure of every document, with the verdict of the cascade over them.
+    """The reported measures of every document, with the verdict of the cascade.
 
-    Columns: ``doc_id``, the measures, and ``rejected_by`` (NULL for a document
-    that passes).  A NULL text has no words.  Rows are returned one for one,
-    whatever their id.
+    Columns: ``doc_id``, the measures, and ``rejected_by`` (the first rule that rejects
+    the document, NULL if it passes).  Rules reuse these measures; what else they
+    need is only computed for documents that no earlier rule rejects.  A NULL text
+    has no words.  Rows are returned one for one, whatever their id; other columns are
+    not read.
     """
-    def of(text: Column, words: Column) -> Column:
-        return F.struct(*[make(text, words).cast("long").alias(name) for name, make in MEASURES.items()])
+    def verdict(text: Column, words: Column) -> Column:
+        every = F.struct(*[MEASURES[name](text, words).cast("long").alias(name) for name in REPORTED])
+        return let(every, lambda m: F.struct(m.alias("measures"), _first_failure(rules, _Lazy(text, words, m))
+                                             .alias("rejected_by")))
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), _with_words(text_col, verdict).alias("_v"))
+    return rows.select("doc_id", "_v.measures.*", "_v.rejected_by")
+
 
-    every = let(text_or_empty(text_col), lambda t: let(F.regexp_extract_all(t, F.lit(WORD), 0), lambda w: of(t, w)))
-    rows = docs.select(F.col(id_col).alias("doc_id"), every.alias("_m"))
-    return rows.select("doc_id", "_m.*", _first_failure(rules, {n: F.col(f"_m.{n}") for n in MEASURES})
-                       .alias("rejected_by"))
+def best_order(seconds: Mapping[str, float], rejected: Mapping[frozenset, int]) -> list[str]:
+    """Rule names by rejections per second among the documents that the rules before them leave.
+
+    ``rejected`` has the number of documents for each set of rules that reject them.
+    """
+    left, order = dict(rejected), []
+    while len(order) < len(seconds):
+        gain = {name: sum(n for who, n in left.items() if name in who) / cost
+                for name, cost in seconds.items() if name not in order}
+        best = max(gain, key=gain.get)
+        order.append(best)
+        left = {who: n for who, n in left.items() if best not in who}
+    return order
 
 
 def cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
             sample_rows: int = 2000, seed: int = 7) -> tuple[Rule, ...]:
-    """The rules in falling order of rejections per second, both measured on a random sample.
+    """The rules in the order of ``best_order``, with costs and rejections from a random sample.
 
-    ``sample_rows`` is the expected size of the sample.  With no documents the
-    order stays as given.
+    ``sample_rows`` is the expected size of the sample.  A rule's cost is the least of
+    three timings, less the time to find the words, which every rule needs.  With no
+    documents the order stays as given.
     """
     n = docs.count()
     if not n:
@@ -144,20 +174,26 @@ def cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "t
     sample = stage_table(docs.sample(min(1.0, sample_rows / n), seed)
                          .select(text_or_empty(text_col).alias("_text")), "rule-sample")
 
-    def run(tried: tuple[Rule, ...]) -> tuple[float, int]:
-        begun = time.perf_counter()
-        rejected = sample.agg(F.count(rejected_by("_text", tried))).first()[0]
-        return time.perf_counter() - begun, rejected
+    def seconds(tried: tuple[Rule, ...]) -> float:
+        took = []
+        for _ in range(3):
+            begun = time.perf_counter()
+            sample.agg(F.count(rejected_by("_text", tried))).first()
+            took.append(time.perf_counter() - begun)
+        return min(took)
 
-    run(())
-    idle, _ = run(())  # finding the words, which every rule needs
-    gain = {}
-    for rule in rules:
-        seconds, rejected = run((rule,))
-        gain[rule.name] = rejected / max(seconds - idle, 1e-3)
-    return tuple(sorted(rules, key=lambda r: -gain[r.name]))
+    idle = seconds(())
+    costs = {rule.name: max(seconds((rule,)) - idle, 1e-3) for rule in rules}
+    fails = _with_words("_text", lambda t, w: F.array(*[F.when(rule.fails(_Lazy(t, w)), rule.name) for rule in rules]))
+    found = sample.groupBy(F.array_compact(fails).alias("who")).count().collect()  # a row per set of rules
+    by_name = {rule.name: rule for rule in rules}
+    return tuple(by_name[name] for name in best_order(costs, {frozenset(who): k for who, k in found}))
 
 
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with all their columns."""
+    """The documents that no rule rejects, with all their columns.
+
+    A NULL text has no words and is rejected like an empty one; rows that repeat,
+    or have no id, are judged by their text alone.
+    """
     return docs.where(rejected_by(text_col, cascade(docs, rules, text_col)).isNull())

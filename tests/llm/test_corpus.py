@@ -157,11 +157,22 @@ def test_rule_measures_match_a_plain_count(docs, none):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(inside))
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
         assert r.n_dup_lines == len(lines) - len(set(lines))
+        measures = {"n_words": len(w), "word_chars": sum(map(len, w)), "n_repeat_words": len(inside),
+                    "n_symbols": r.n_symbols, "n_dup_lines": r.n_dup_lines, "n_shouts": text.count("!!"),
+                    "n_letters": len(re.findall(r"[^\W\d_]", text)), "n_distinct_words": len(set(w))}
+        failing = {rule.name for rule in rules.RULES if rule.fails(measures)}
+        assert r.rejected_by in failing if failing else r.rejected_by is None
     passed = {r.doc_id for r in rules.passing(docs).collect()}
     assert {5, 6, 7, 15} <= passed and not {8, 9, 13, 18} & passed
     assert rules.passing(none).count() == 0
 
 
+def test_rules_are_ordered_by_what_earlier_ones_leave():
+    rejected = {frozenset("ab"): 90, frozenset("b"): 5, frozenset("c"): 30, frozenset(): 100}
+    # b rejects more than a for its cost; after it a has nothing left to reject.
+    assert rules.best_order({"a": 1.0, "b": 1.0, "c": 2.0}, rejected) == ["b", "c", "a"]
+
+
 def test_secrets_and_linked_parts(spark, none):
     # All credentials here are made up for the test.
     bare = "Zm9vYmFyYmF6cXV4" + "Q29ycmVjdEhvcnNlQmF0" + "dGVy"
@@ -311,3 +322,35 @@ def test_quality_model_on_held_out_documents(spark, none):
     scores = {r.doc_id: r.score for r in quality_model.score(table, model).collect()}
     assert sum((scores[i] >= 0.5) == bool(q) for i, _, q in rows[160:]) >= 76
     assert quality_model.score(none, quality_model.train(none, none.selectExpr("doc_id", "1 quality"))).count() == 0
+
+
+def test_one_per_class_keeps_every_text_where_ids_repeat(spark):
+    first, second, third = prose(21, 60), prose(22, 60), prose(23, 60)
+    near = lambda text: text + " more"
+    rows = [(1, first), (2, near(first)), (2, second), (3, third), (3, near(second)), (4, ""), (4, None), (None, third)]
+    kept = [r.text for r in near_copies.one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(t or "" for t in kept if not t) == ["", ""]
+    assert sorted(t[:50] for t in kept if t) == sorted(t[:50] for t in (first, second, third))
+
+
+NAMES = ["_source", "_start", "_raw", "_dropped", "_cuts", "raw", "dropped", "cuts", "cut_id", "dropped_id", "_row",
+         "set_digest", "class_id", "digest", "end"]
+
+
+def test_a_very_common_chunk_is_found_in_every_document(spark, monkeypatch):
+    shared = prose(40, 30)
+    rows = [(i, f"{prose(i + 50, 20)} {shared} {prose(i + 90, 20)}") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.repeated_spans(table).collect()
+    assert {(r.doc_id, r.first_doc_id, r.repeated) for r in found} == {(i, 0, i > 0) for i in range(30)}
+    monkeypatch.setattr(repeated_passages, "HOT_SHARE", 1)  # no chunk is that common
+    assert sorted(map(tuple, found)) == sorted(map(tuple, repeated_passages.repeated_spans(table).collect()))
+
+
+@pytest.mark.parametrize("operator", [exact.without_copies, near_copies.one_per_class, repeated_passages.without_repeats,
+                                      mixing.mix_sources, rules.passing])
+def test_columns_of_any_name_come_back_as_they_were(spark, operator):
+    rows = [(i, prose(i + 30, 40), "s", *(f"{name} {i}" for name in NAMES)) for i in range(6)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *NAMES])
+    got = operator(table).select(*table.columns).collect()
+    assert sorted(tuple(r) for r in got) == rows
