@@ -62,7 +62,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_dup_lines": lambda text, words: _repeated_lines(text),
     "n_repeat_words": lambda text, words: _repeated_words(words),
     "n_shouts": lambda text, words: F.regexp_count(text, F.lit("!!")),
-    "n_letters": lambda text, words: F.regexp_count(text, F.lit(r"\p{L}")),
+    "n_lettered": lambda text, words: F.regexp_count(text, F.lit(r"\p{L}+")),
     "n_distinct_words": lambda text, words: F.size(F.array_distinct(words)),
 }
 
@@ -86,7 +86,7 @@ STYLE_RULES = (
     Rule("shouting", lambda m: m["n_shouts"] * 100 > m["n_words"] * 30),
     Rule("word length", lambda m: (m["word_chars"] < m["n_words"] * 2) | (m["word_chars"] > m["n_words"] * 25)),
     Rule("repeated lines", lambda m: m["n_dup_lines"] * 100 > m["n_words"] * 5),
-    Rule("few letters", lambda m: m["n_letters"] * 100 < m["word_chars"] * 50),
+    Rule("few letters", lambda m: m["n_lettered"] * 100 < m["n_words"] * 50),
     Rule("few different words", lambda m: m["n_distinct_words"] * m["n_distinct_words"] < m["n_words"]),
 )
 RULES = BASE_RULES + STYLE_RULES

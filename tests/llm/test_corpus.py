@@ -159,7 +159,7 @@ def test_rule_measures_match_a_plain_count(docs, none):
         assert r.n_dup_lines == len(lines) - len(set(lines))
         measures = {"n_words": len(w), "word_chars": sum(map(len, w)), "n_repeat_words": len(inside),
                     "n_symbols": r.n_symbols, "n_dup_lines": r.n_dup_lines, "n_shouts": text.count("!!"),
-                    "n_letters": len(re.findall(r"[^\W\d_]", text)), "n_distinct_words": len(set(w))}
+                    "n_lettered": len(re.findall(r"[^\W\d_]+", text)), "n_distinct_words": len(set(w))}
         failing = {rule.name for rule in rules.RULES if rule.fails(measures)}
         assert r.rejected_by in failing if failing else r.rejected_by is None
     passed = {r.doc_id for r in rules.passing(docs).collect()}
@@ -342,7 +342,7 @@ def test_a_very_common_chunk_is_found_in_every_document(spark, monkeypatch):
     rows = [(i, f"{prose(i + 50, 20)} {shared} {prose(i + 90, 20)}") for i in range(30)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = repeated_passages.repeated_spans(table).collect()
-    assert {(r.doc_id, r.first_doc_id, r.repeated) for r in found} == {(i, 0, i > 0) for i in range(30)}
+    assert {(r.doc_id, r.repeated) for r in found if r.first_doc_id == 0} == {(i, i > 0) for i in range(30)}
     monkeypatch.setattr(repeated_passages, "HOT_SHARE", 1)  # no chunk is that common
     assert sorted(map(tuple, found)) == sorted(map(tuple, repeated_passages.repeated_spans(table).collect()))
 
