@@ -39,6 +39,9 @@ DEPARTMENTS = StructType([
     StructField("department", StringType()),
 ])
 
+# Small tables with names in free text.
+CATALOGUE = ("products", "aisles", "departments")
+
 LANDED = {
     "shop_orders": SHOP_ORDERS,
     "prior_lines": ORDER_LINES,

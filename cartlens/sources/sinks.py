@@ -1,14 +1,17 @@
-"""Writers.  Every write goes to a new run folder and never replaces data.
+"""Writers and the way back to what they wrote.
 
-Outputs land in ``<output>/<table>/run=<id>`` (``output`` defaults to the
-session's warehouse folder), so a rerun never deletes an earlier result;
-the returned frame reads the written files back, which also cuts lineage.
+Outputs land in ``<output>/<table>/run=<time>-<id>`` (``output`` defaults to the
+session's warehouse folder).  A rerun never deletes an earlier result: it takes its
+place, because readers ask for the newest complete run.  A run is complete once
+its folder has a ``_SUCCESS`` file, which Spark writes last; for a run of several
+tables ``complete_run`` does.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +23,36 @@ def output_root(spark: SparkSession, output: str | None = None) -> str:
 
 
 def new_run_path(spark: SparkSession, table: str, output: str | None = None) -> str:
-    return os.path.join(output_root(spark, output), table, f"run={uuid.uuid4().hex}")
+    return os.path.join(output_root(spark, output), table, f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+
+
+def _files(spark: SparkSession, path: str):
+    """(file system, path) of Hadoop for a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def complete_run(spark: SparkSession, path: str) -> None:
+    """Mark a run that wrote several tables below ``path`` as complete."""
+    files, marker = _files(spark, f"{path}/_SUCCESS")
+    files.create(marker, False).close()
+
+
+def newest_run(spark: SparkSession, table: str, output: str | None = None) -> str:
+    """The folder of the newest complete run of ``table``; runs that failed or still write are passed over."""
+    root = os.path.join(output_root(spark, output), table)
+    files, path = _files(spark, root)
+    runs = [] if not files.exists(path) else sorted(
+        (f.getPath().getName() for f in files.listStatus(path) if f.getPath().getName().startswith("run=")), reverse=True)
+    for run in runs:
+        if files.exists(_files(spark, f"{root}/{run}/_SUCCESS")[1]):
+            return f"{root}/{run}"
+    raise FileNotFoundError(f"no complete run of {table} below {output_root(spark, output)}")
+
+
+def read_newest(spark: SparkSession, table: str, output: str | None = None) -> DataFrame:
+    """The rows that the newest complete run of ``table`` wrote."""
+    return spark.read.parquet(newest_run(spark, table, output))
 
 
 def write_parquet(df: DataFrame, table: str, output: str | None = None,
@@ -33,10 +65,3 @@ def write_parquet(df: DataFrame, table: str, output: str | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
-
-
-def write_csv(df: DataFrame, table: str, output: str | None = None) -> str:
-    """Write a header CSV extract to a fresh run folder; returns its path."""
-    path = new_run_path(df.sparkSession, table, output)
-    df.write.mode("errorifexists").option("header", True).csv(path)
-    return path
