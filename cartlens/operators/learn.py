@@ -8,15 +8,18 @@ plain double columns, so everything downstream stays a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import json
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
 from cartlens.operators.joins import bounded_broadcast
+from cartlens.sources.sinks import complete_run, new_run_path, newest_run
 
 
 def check_no_leakage(features: list[str], forbidden: list[str]) -> None:
@@ -127,3 +130,27 @@ def score_logistic(scaler, model, df: DataFrame, features: list[str], out: str)
     return (scored.withColumn("_score_value", vector_to_array(F.col("probability"))[1])
             .drop("raw", "features", "rawPrediction", "probability", "prediction")
             .withColumnRenamed("_score_value", out))
+
+
+def save_model(model, features: list[str], name: str, output: str | None = None) -> str:
+    """Save a fitted boosted-tree model with the features it reads, as a new run of ``name``."""
+    spark = SparkSession.active()
+    path = new_run_path(spark, name, output)
+    kind = "classifier" if isinstance(model, GBTClassificationModel) else "regressor"
+    model.save(f"{path}/model")
+    about = json.dumps({"kind": kind, "features": features})
+    spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/about")
+    complete_run(spark, path)
+    return path
+
+
+def load_model(name: str, features: list[str], output: str | None = None):
+    """The newest saved model of ``name``; raises if it was fitted on other features."""
+    spark = SparkSession.active()
+    path = newest_run(spark, name, output)
+    about = json.loads(spark.read.text(f"{path}/about").first()[0])
+    if about["features"] != features:
+        changed = sorted(set(about["features"]) ^ set(features)) or "their order"
+        raise ValueError(f"{path} was fitted on other features: {changed}")
+    kinds = {"classifier": GBTClassificationModel, "regressor": GBTRegressionModel}
+    return kinds[about["kind"]].load(f"{path}/model")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import count_reordered, safe_div
+from cartlens.operators.joins import bounded_broadcast
 from cartlens.sources import ShopData, shop_data
 
 
@@ -178,26 +179,50 @@ FEATURE_TYPES = {
 }
 
 
-def attach_features(data: ShopData, candidates: DataFrame, customers: DataFrame,
-                    popularity_history: DataFrame) -> DataFrame:
-    """Join the 17 ranking features to (user_id, product_id) candidate rows.
+def product_facts(data: ShopData, popularity_history: DataFrame) -> DataFrame:
+    """One row per product: its department, product statistics, and share of its department's items."""
+    shares = (history_of(data).groupBy("product_id").agg(F.count("*").alias("_items"))
+              .join(product_departments(data), "product_id"))
+    totals = shares.groupBy("department_id").agg(F.sum("_items").alias("_all"))
+    shares = shares.join(totals, "department_id").select(
+        "product_id", safe_div("_items", "_all").alias("product_department_popularity"))
+    return (product_departments(data).join(shares, "product_id", "left")
+            .join(product_history_frame(popularity_history), "product_id", "full"))
+
 
-    Customer features come from the customers' own prior items, product
-    statistics from ``popularity_history``, department affinity from all
-    prior items.  Missing values become 0.
+def customer_facts(data: ShopData, history: DataFrame) -> DataFrame:
+    """One row per customer: their history features and their items per department, most first.
+
+    ``departments`` is bounded by the catalogue; ``_all`` is the number of items in all of them.
+    """
+    tastes = (history.join(product_departments(data), "product_id")
+              .groupBy("user_id", "department_id").agg(F.count("*").alias("n"))
+              .groupBy("user_id").agg(F.sum("n").alias("_all"), F.sort_array(F.collect_list(
+                  F.struct((-F.col("n")).alias("less"), "department_id"))).alias("departments")))
+    return customer_history_frame(history, "item").join(tastes, "user_id", "left")
+
+
+def attach_facts(candidates: DataFrame, products: DataFrame, listed: DataFrame, n_listed: int,
+                 customers: DataFrame) -> DataFrame:
+    """The ranking features of candidate rows (user_id, product_id, own).
+
+    ``own`` holds the features of the customer's purchases of the product, NULL if
+    there are none.  Products of the top lists are candidates of very many
+    customers: their facts (``listed``, at most ``n_listed`` rows) come to the rows, and
+    these rows are dealt out by customer in the join with all other products.
+    Missing values become 0.
     """
-    own = history_of(data, customers)
-    all_history = history_of(data)
-    cp = customer_product_frame(own).select("user_id", "product_id", *RANKING_FEATURES[:7])
-    cu = customer_history_frame(own, "item").select("user_id", *RANKING_FEATURES[7:11])
-    pr = product_history_frame(popularity_history)
-    ud, pd = department_affinity_frames(data, all_history)
-    rows = (candidates.select("user_id", "product_id")
-            .join(cp, ["user_id", "product_id"], "left")
-            .join(cu, "user_id", "left")
-            .join(pr, "product_id", "left")
-            .join(product_departments(data), "product_id", "left")
-            .join(ud, ["user_id", "department_id"], "left")
-            .join(pd.drop("department_id"), "product_id", "left"))
+    about = F.struct(*[c for c in products.columns if c != "product_id"])
+    hot = bounded_broadcast(listed.select("product_id", about.alias("_hot")), n_listed)
+    rest = products.select(F.col("product_id").alias("_key"), about.alias("_cold"))
+    key = F.when(F.col("_hot").isNull(), F.col("product_id")).otherwise(-F.abs(F.xxhash64("user_id")) - 1)
+    rows = (candidates.join(hot, "product_id", "left").withColumn("_key", key).join(rest, "_key", "left")
+            .withColumn("_p", F.coalesce("_hot", "_cold")).join(customers, "user_id", "left"))
+    taste = F.filter("departments", lambda d: d["department_id"] == F.col("_p.department_id"))
+    bought = -F.get(taste, 0)["less"]
+    found = {"customer_department_purchases": bought, "customer_department_share": safe_div(bought, "_all")}
+    found |= {c: F.col(f"own.{c}") for c in RANKING_FEATURES[:7]}
+    found |= {c: F.col(f"_p.{c}") for c in products.columns if c in RANKING_FEATURES}
     return rows.select("user_id", "product_id", *[
-        F.coalesce(F.col(c), F.lit(0)).cast(FEATURE_TYPES[c]).alias(c) for c in RANKING_FEATURES])
+        F.coalesce(found.get(c, F.col(c) if c in customers.columns else None), F.lit(0)).cast(FEATURE_TYPES[c]).alias(c)
+        for c in RANKING_FEATURES])

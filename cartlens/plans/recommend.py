@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from cartlens.functions import customer_hash_bucket, percent
 from cartlens.operators.evaluation import binary_metrics
 from cartlens.operators.learn import (check_no_leakage, class_balance_weight, fit_gbt,
-                                      fit_logistic, score, score_logistic)
+                                      fit_logistic, save_model, score, score_logistic)
 from cartlens.operators.ranking import global_row_number
-from cartlens.operators.topk import top_k_per_group
-from cartlens.plans.candidates import hybrid_frame
-from cartlens.plans.features import (RANKING_FEATURES, attach_features, history_of,
-                                     target_frame, test_customers, train_customers)
+from cartlens.operators.topk import top_k, top_k_per_group
+from cartlens.plans.features import (RANKING_FEATURES, attach_facts, customer_facts, customer_product_frame,
+                                     history_of, product_facts, target_frame, test_customers, train_customers)
 from cartlens.session import materialize
 from cartlens.sources import ShopData, shop_data
 from cartlens.sources.sinks import write_parquet
@@ -33,12 +32,13 @@ KS = (5, 10, 20)
 VALID_BUCKETS = 20
 NEGATIVE_RATIO = 5
 SEED = 42
+HASH_RANGE_BITS = 10
 POPULARITY_SCORE = "product_purchase_count"
 
-# Boosted ranker: shallow trees with large leaves.  Chosen by recall@10 on customers
-# set apart from the train split, where trees of depth 6 did worse.
-BOOSTED_PARAMS = {"maxIter": 120, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8,
-                  "featureSubsetStrategy": "0.8", "minInstancesPerNode": 100}
+# Boosted ranker: deep trees with large leaves.  The number of trees was chosen by
+# recall@10 on customers set apart from the train split; more trees did worse.
+BOOSTED_PARAMS = {"maxIter": 70, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8,
+                  "featureSubsetStrategy": "0.8", "minInstancesPerNode": 300}
 
 # Settings compared by the tuning job: name -> Spark ML GBT parameters.
 TUNING_CONFIGS = {
@@ -58,16 +58,48 @@ FORBIDDEN = ["target", "is_target", "previously_bought"]
 
 # ---- datasets ---------------------------------------------------------------
 
+def featured_candidates(data: ShopData, customers: DataFrame, popularity: DataFrame, k: int = 100, d: int = 3,
+                        p: int = 15) -> DataFrame:
+    """The customers' hybrid candidates with the ranking features.
+
+    The same pairs as ``candidates.hybrid_frame``.  Facts on products and on customers are
+    computed once; the top lists follow from them, and a pair's own features
+    travel with it, so the candidates are joined once with each.
+    """
+    history = history_of(data, customers)
+    products = materialize(product_facts(data, popularity))
+    people = materialize(customer_facts(data, history))
+    sold = products.where("product_purchase_count > 0")
+    order = [F.col("product_purchase_count").desc(), F.col("product_id").asc()]
+    best = top_k(sold, order, k).select("product_id")
+    n_departments = data.departments.count()
+    best_of = top_k_per_group(sold.where("department_id is not null"), ["department_id"], order, p)
+    lists = materialize(best.withColumn("department_id", F.lit(None).cast("long"))
+                        .unionByName(best_of.select("product_id", "department_id")))
+    n_listed = k + n_departments * p
+    own = F.struct(*RANKING_FEATURES[:7])
+    none = F.lit(None).cast(customer_product_frame(history).select(own.alias("own")).schema["own"].dataType)
+    for_all = customers.crossJoin(bounded_broadcast(lists.where("department_id is null").select("product_id"), k))
+    tastes = people.select("user_id", F.explode(F.slice("departments", 1, d)).alias("t")).select(
+        "user_id", "t.department_id")
+    by_taste = tastes.join(bounded_broadcast(lists, n_listed), "department_id").select("user_id", "product_id")
+    pairs = (customer_product_frame(history).select("user_id", "product_id", own.alias("own"))
+             .unionByName(for_all.unionByName(by_taste).withColumn("own", none))
+             .groupBy("user_id", "product_id").agg(F.max("own").alias("own")))
+    listed = products.join(bounded_broadcast(lists.select("product_id").distinct(), n_listed), "product_id", "left_semi")
+    return attach_facts(pairs, products, listed, n_listed, people)
+
+
 def ranking_frame(data: ShopData, popularity: DataFrame | None = None) -> DataFrame:
     """Train customers' hybrid candidates, 17 features and the 0/1 target.
 
     Product popularity comes from the ``popularity`` items, by default the
     prior items of the train customers.
     """
+    data.keep_history()
     customers = train_customers(data)
     popularity = history_of(data, customers) if popularity is None else popularity
-    cands = hybrid_frame(data, customers=customers, popularity=popularity)
-    rows = attach_features(data, cands, customers, popularity)
+    rows = featured_candidates(data, customers, popularity)
     targets = target_frame(data).select("user_id", "product_id", F.lit(1).alias("_t"))
     return (rows.join(targets, ["user_id", "product_id"], "left")
             .withColumn("target", F.coalesce("_t", F.lit(0)).cast("int")).drop("_t"))
@@ -102,10 +134,9 @@ def inference_frame(data: ShopData) -> DataFrame:
     Product popularity here is over all prior orders (the whole history known
     at scoring time).
     """
+    data.keep_history()
     customers = test_customers(data)
-    everyone = history_of(data)
-    cands = hybrid_frame(data, customers=customers, popularity=everyone)
-    return attach_features(data, cands, customers, everyone)
+    return featured_candidates(data, customers, history_of(data))
 
 
 def inference_dataset(spark, source) -> DataFrame:
@@ -129,19 +160,28 @@ def downsample_negatives(rows: DataFrame, ratio: int = NEGATIVE_RATIO,
                          seed: int = SEED) -> DataFrame:
     """All positives plus min(ratio x positives, negatives) seeded negatives.
 
-    Negatives are ordered by a seeded hash of their key and numbered with the
-    distributed row numbering, so the choice is exact, repeatable, and needs
-    no single-task sort.
+    The first negatives by a seeded hash of their key are taken.  Counts of hash
+    ranges tell where the cut falls; only the rows of that range are sorted and
+    numbered.  The choice is exact and repeatable.  ``rows`` is read several times.
     """
-    positives = rows.where(F.col("target") == 1)
-    negatives = rows.where(F.col("target") == 0).withColumn(
-        "_h", F.xxhash64(F.lit(seed), "user_id", "product_id"))
-    n_pos = positives.agg(F.count("*").alias("_np"))
-    numbered = global_row_number(
-        negatives, [F.col("_h").asc(), F.col("user_id").asc(), F.col("product_id").asc()], "_i")
-    kept = (numbered.crossJoin(bounded_broadcast(n_pos, 1))
-            .where(F.col("_i") <= F.col("_np") * ratio).drop("_h", "_i", "_np"))
-    return positives.unionByName(kept)
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), "user_id", "product_id"))
+    part = F.shiftright("_h", 64 - HASH_RANGE_BITS)
+    counts = {(target, at): n for target, at, n in
+              hashed.groupBy("target", part.alias("at")).count().collect()}  # two rows a range
+    left = ratio * sum(n for (target, _), n in counts.items() if target == 1)
+    cut = None
+    for at, n in sorted((at, n) for (target, at), n in counts.items() if target == 0):
+        cut = at
+        if n >= left:
+            break
+        left -= n
+    negatives = hashed.where(F.col("target") == 0)
+    kept = rows.where(F.col("target") == 1)
+    if cut is not None:
+        order = [F.col("_h").asc(), F.col("user_id").asc(), F.col("product_id").asc()]
+        last = global_row_number(negatives.where(part == cut), order, "_i").where(F.col("_i") <= left).drop("_i")
+        kept = kept.unionByName(negatives.where(part < cut).unionByName(last).drop("_h"))
+    return kept
 
 
 def _split_rows(data: ShopData) -> DataFrame:
@@ -152,7 +192,7 @@ def _split_rows(data: ShopData) -> DataFrame:
 def negative_downsampling(spark, source, ratio: int = NEGATIVE_RATIO,
                           seed: int = SEED) -> DataFrame:
     """Ranker training rows: every positive of the train split plus seeded negatives."""
-    rows = with_split(ranking_frame(shop_data(spark, source))).where(F.col("split") == "train")
+    rows = _split_rows(shop_data(spark, source)).where(F.col("split") == "train")
     return downsample_negatives(rows, ratio, seed).select("user_id", "product_id", "target")
 
 
@@ -175,15 +215,24 @@ def logistic_ranker(spark, source) -> DataFrame:
     return table.withColumn("abs_rank", F.row_number().over(w).cast("int"))
 
 
-def fit_boosted_ranker(rows: DataFrame, params: dict | None = None):
+def boosted_training_rows(rows: DataFrame) -> DataFrame:
+    """The thinned train split, computed once for all fits on it."""
+    return materialize(downsample_negatives(rows.where(F.col("split") == "train")))
+
+
+def fit_boosted_ranker(training_rows: DataFrame, params: dict | None = None):
     check_no_leakage(RANKING_FEATURES, FORBIDDEN)
-    train = downsample_negatives(rows.where(F.col("split") == "train"))
-    return fit_gbt(train, RANKING_FEATURES, "target", "classifier", params or BOOSTED_PARAMS)
+    return fit_gbt(training_rows, RANKING_FEATURES, "target", "classifier", params or BOOSTED_PARAMS)
 
 
 def boosted_ranker(spark, source) -> DataFrame:
     """Boosted-tree ranker on down-sampled rows: feature importances, ranked."""
-    model = fit_boosted_ranker(_split_rows(shop_data(spark, source)))
+    rows = _split_rows(shop_data(spark, source))
+    return feature_importances(spark, fit_boosted_ranker(boosted_training_rows(rows)))
+
+
+def feature_importances(spark, model) -> DataFrame:
+    """The ranking features by their importance to a boosted ranker; shares of 1."""
     imp = model.featureImportances.toArray()
     total = float(sum(imp)) or 1.0
     table = spark.createDataFrame([(f, float(v) / total) for f, v in zip(RANKING_FEATURES, imp)],
@@ -258,10 +307,11 @@ def popularity_ranking_metrics(spark, source) -> DataFrame:
     return ranking_report(materialize(scored), "_score")
 
 
-def _scored_validation(rows: DataFrame) -> dict[str, DataFrame]:
+def _scored_validation(rows: DataFrame, gbt=None) -> dict[str, DataFrame]:
+    """Validation candidates scored by each ranker; ``gbt`` is a boosted one fitted before, if any."""
     valid = rows.where(F.col("split") == "valid")
     scaler, lr = fit_logistic_ranker(rows)
-    gbt = fit_boosted_ranker(rows)
+    gbt = gbt or fit_boosted_ranker(boosted_training_rows(rows))
     return {
         "popularity": valid.withColumn("_score", F.col(POPULARITY_SCORE).cast("double")),
         "logistic": score_logistic(scaler, lr, valid, RANKING_FEATURES, "_score"),
@@ -271,7 +321,11 @@ def _scored_validation(rows: DataFrame) -> dict[str, DataFrame]:
 
 def model_comparison(spark, source) -> DataFrame:
     """Popularity, logistic and boosted rankers per k and metric, with improvement."""
-    scored = _scored_validation(_split_rows(shop_data(spark, source)))
+    return compare_rankers(_scored_validation(_split_rows(shop_data(spark, source))))
+
+
+def compare_rankers(scored: dict[str, DataFrame]) -> DataFrame:
+    """Metrics of each scored frame per k, and their improvement over the popularity order."""
     longs = []
     for name, df in scored.items():
         m = topk_metrics(df, "_score")
@@ -295,9 +349,10 @@ def ranker_tuning(spark, source, configs: dict | None = None) -> DataFrame:
     configs = configs or TUNING_CONFIGS
     rows = _split_rows(shop_data(spark, source))
     valid = rows.where(F.col("split") == "valid")
+    training_rows = boosted_training_rows(rows)
     results = []
     for name, params in configs.items():
-        model = fit_boosted_ranker(rows, params)
+        model = fit_boosted_ranker(training_rows, params)
         scored = score(model, valid, RANKING_FEATURES, "_score", "classifier")
         overall = binary_metrics(scored, "target", "_score").select("pr_auc", "roc_auc")
         top = topk_metrics(scored, "_score", (10, 20)).groupBy().pivot("k", [10, 20]).agg(
@@ -329,18 +384,34 @@ def positive_rate_diagnostics(spark, source) -> DataFrame:
 
 # ---- recommendations ------------------------------------------------------------
 
-def recommendations_frame(data: ShopData, k: int = 20) -> DataFrame:
+RANKER = "recommendation_ranker"
+
+
+def all_ranking_rows(data: ShopData) -> DataFrame:
+    """Ranking rows of all train customers, with product popularity over all prior orders.
+
+    Rows to score have the same popularity, so a product looks equally popular in both.
+    """
+    data.keep_history()
+    return materialize(ranking_frame(data, popularity=history_of(data)))
+
+
+def fit_recommendation_ranker(data: ShopData):
+    return fit_boosted_ranker(materialize(downsample_negatives(all_ranking_rows(data))))
+
+
+def save_recommendation_ranker(spark, source, output: str | None = None) -> str:
+    """Fit the ranker of the recommendations and save it; returns its folder."""
+    return save_model(fit_recommendation_ranker(shop_data(spark, source)), RANKING_FEATURES, RANKER, output)
+
+
+def recommendations_frame(data: ShopData, k: int = 20, ranker=None) -> DataFrame:
     """Top-k scored candidates of every test customer with names and departments.
 
-    The ranker learns from and scores with product popularity over all prior
-    orders, so a product looks equally popular in both.
+    ``ranker`` is a fitted one, such as ``load_model`` returns; without it one is fitted.
     """
-    rows = materialize(ranking_frame(data, popularity=history_of(data)))
-    check_no_leakage(RANKING_FEATURES, FORBIDDEN)
-    model = fit_gbt(downsample_negatives(rows), RANKING_FEATURES, "target", "classifier",
-                    BOOSTED_PARAMS)
-    candidates = inference_frame(data)
-    scored = score(model, candidates, RANKING_FEATURES, "probability", "classifier")
+    model = ranker or fit_recommendation_ranker(data)
+    scored = score(model, inference_frame(data), RANKING_FEATURES, "probability", "classifier")
     order = [F.col("probability").desc(), F.col("product_id").asc()]
     top = top_k_per_group(scored, ["user_id"], order, k, "recommendation_rank")
     return (top.join(data.product_dim, "product_id", "left")
@@ -352,9 +423,9 @@ def recommendations_frame(data: ShopData, k: int = 20) -> DataFrame:
                     "product_name", "aisle", "department"))
 
 
-def build_recommendations(spark, source, k: int = 20, output: str | None = None) -> DataFrame:
+def build_recommendations(spark, source, k: int = 20, output: str | None = None, ranker=None) -> DataFrame:
     """End to end: features, candidates, ranker, top-k products per test customer; written."""
-    return write_parquet(recommendations_frame(shop_data(spark, source), k),
+    return write_parquet(recommendations_frame(shop_data(spark, source), k, ranker),
                          "recommendations", output)
 
 
@@ -386,3 +457,38 @@ def summarize_recommendations(recs: DataFrame) -> DataFrame:
 def recommendation_summary(spark, source) -> DataFrame:
     """Audit of the top-20 recommendations by type."""
     return summarize_recommendations(build_recommendations(spark, source))
+
+
+# ---- demand ----------------------------------------------------------------------
+
+def purchase_probability(p: Column, kept_share: float) -> Column:
+    """The chance of a purchase when the ranker saw only ``kept_share`` of the negatives.
+
+    Thinning divides the odds against a purchase by 1 / ``kept_share``; this multiplies them back.
+    """
+    return kept_share * p / (kept_share * p + 1 - p)
+
+
+def purchase_chances(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``candidates`` with the ``chance`` of each purchase, learned from labelled ``rows``."""
+    sample = materialize(downsample_negatives(rows))
+    is_negative = F.count_if(F.col("target") == 0)
+    kept, negatives = (df.agg(is_negative).first()[0] for df in (sample, rows))
+    scored = score(fit_boosted_ranker(sample), candidates, RANKING_FEATURES, "_score", "classifier")
+    return scored.withColumn("chance", purchase_probability(F.col("_score"), kept / max(negatives, 1))).drop("_score")
+
+
+def next_order_demand(spark, source, output: str | None = None) -> DataFrame:
+    """Expected purchases of each product in the next orders of the customers to come; written.
+
+    Sums the purchase chances over all candidates of customers whose last order is a
+    test order.  Purchases of products that are no candidates are not forecast.
+    """
+    data = shop_data(spark, source)
+    demand = (purchase_chances(all_ranking_rows(data), inference_frame(data)).groupBy("product_id")
+              .agg(F.count("*").alias("candidate_customers"),
+                   F.count_if(F.col("previous_purchases") > 0).alias("previous_buyers"),
+                   F.sum("chance").alias("expected_purchases"))
+              .join(data.products.select("product_id", "product_name"), "product_id", "left"))
+    return write_parquet(demand.select("product_id", "product_name", "candidate_customers", "previous_buyers",
+                                       "expected_purchases"), "next_order_demand", output)

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.session import materialize
 from cartlens.sources import schemas
 
 ORDER_COLUMNS = ["user_id", "eval_set", "order_number", "order_dow",
@@ -56,6 +57,7 @@ class ShopData:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._kept = False
 
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
@@ -130,6 +132,12 @@ class ShopData:
                           "days_since_prior_order"))
         return self.lines("prior_lines").join(orders, "order_id")
 
+    def keep_history(self) -> None:
+        """Compute ``prior_history`` once, for jobs that read it many times."""
+        if not self._kept:
+            self.prior_history = materialize(self.prior_history)
+            self._kept = True
+
     @cached_property
     def train_items(self) -> DataFrame:
         """Items of train orders: the labels of the ranking task."""
