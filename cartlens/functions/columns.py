@@ -78,5 +78,16 @@ def customer_hash_bucket(user_id="user_id", buckets: int = 100) -> Column:
     return F.pmod(F.shiftright(h, 16), F.lit(buckets)).cast("int")
 
 
+def utc_month(c) -> Column:
+    """First day of the UTC month of a timestamp, whatever the session's time zone."""
+    return F.trunc(utc_day(c), "month")
+
+
+def utc_day(c) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def bool_to_int(c) -> Column:
     return F.when(col(c), 1).otherwise(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlens.plans import (candidates, customers, departments, etl, features,
+from cartlens.plans import (baskets, candidates, customers, dashboard, departments, etl, features,
                             forecast_models, forecasting, orders, products, recommend,
                             quality, strategy)
 from cartlens.sources import loaders
@@ -104,6 +104,23 @@ JOBS = {
     "lower_volume_high_reorder_products": products.lower_volume_high_reorder_products,
     "department_product_performance": products.department_product_performance,
     "copurchase_depth_experiment": candidates.copurchase_depth_experiment,
+    # baskets, coverage, drift, demand and extracts
+    "customers_summary": customers.customers_summary,
+    "segment_migration": customers.segment_migration,
+    "strong_repeat_products": products.strong_repeat_products,
+    "basket_rules": baskets.basket_rules,
+    "due_for_reorder": baskets.due_for_reorder,
+    "aisle_strategy_comparison": candidates.aisle_strategy_comparison,
+    "discovery_product_lists": candidates.discovery_product_lists,
+    "reorder_dynamics_features": forecasting.reorder_dynamics_features,
+    "forecast_feature_drift": forecasting.forecast_feature_drift,
+    "forecast_improvement": forecast_models.forecast_improvement,
+    "forecast_variant_search": forecast_models.forecast_variant_search,
+    "next_order_demand": recommend.next_order_demand,
+    "ranking_label_breakdown": recommend.ranking_label_breakdown,
+    "ranking_feature_ranges": recommend.ranking_feature_ranges,
+    "ranking_feature_guide": recommend.ranking_feature_guide,
+    "publish_dashboard_extracts": dashboard.publish_dashboard_extracts,
     # prescriptive strategy
     "recommendation_profile": strategy.recommendation_profile,
     "surrogate_segments_priority": strategy.surrogate_segments_priority,

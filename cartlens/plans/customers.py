@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import band, order_band, percent
-from cartlens.operators.stats import exact_median, with_share
+from cartlens.functions.columns import utc_month
+from cartlens.operators.stats import attach, exact_median, with_share
 from cartlens.operators.topk import top_k
 from cartlens.plans.metrics import customer_metrics, order_baskets
 from cartlens.sources import shop_data
@@ -149,3 +150,40 @@ def products_per_customer_stats(spark, source) -> DataFrame:
         exact_median("distinct_products").alias("median_products"),
         F.max("distinct_products").cast("long").alias("max_products"),
         F.min("distinct_products").cast("long").alias("min_products"))
+
+
+def customers_summary(spark, source) -> DataFrame:
+    """The average customer in one row; every customer counts once, however much they buy."""
+    means = {"avg_orders": "total_orders", "avg_items": "total_items", "avg_basket": "avg_items_per_order",
+             "avg_reorder_rate": "reorder_rate", "avg_days_between_orders": "avg_days_between_orders"}
+    return customer_metrics(shop_data(spark, source)).agg(
+        F.count("*").alias("customers"), *[F.avg(c).alias(name) for name, c in means.items()])
+
+
+def segment_migration(spark, source) -> DataFrame:
+    """Customers per month by their segment at its end and at the end of the month before.
+
+    A customer's segment follows from all orders landed so far and lasts until their
+    next order; before the first one they are "New".
+    """
+    data = shop_data(spark, source)
+    landed = data.orders.select("order_id", utc_month("loaded_at").alias("month"))
+    monthly = (order_baskets(data).join(landed, "order_id").groupBy("user_id", "month")
+               .agg(F.count("*").alias("orders"), F.sum("basket_size").alias("items"), F.sum("reorder_items").alias("again")))
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    active = (monthly.withColumn("total_orders", F.sum("orders").over(so_far))
+              .withColumn("reorder_rate", percent(F.sum("again").over(so_far), F.sum("items").over(so_far)))
+              .withColumn("segment", customer_segment()))
+    last = monthly.agg(F.max("month").alias("_last"))
+    moves = attach(active, last).select(
+        F.coalesce(F.lag("segment").over(by_month), F.lit("New")).alias("before"), "segment", "month",
+        F.coalesce(F.lead("month").over(by_month), F.add_months("_last", 1)).alias("until"))
+    # One row for the month of the order, and one for each month without an order after it.
+    every = moves.select("before", "segment", F.posexplode(F.expr(
+        "sequence(month, add_months(until, -1), interval 1 month)")).alias("at", "month"))
+    counted = (every.groupBy("month", F.when(F.col("at") == 0, F.col("before")).otherwise(F.col("segment"))
+                             .alias("segment_before"), F.col("segment").alias("segment_after"))
+               .agg(F.count("*").alias("customers")))
+    started = F.sum("customers").over(Window.partitionBy("month", "segment_before"))
+    return counted.withColumn("share", percent("customers", started))

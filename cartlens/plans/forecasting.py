@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.functions.columns import utc_month
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
+from cartlens.operators.ranking import running_totals
 from cartlens.plans.metrics import order_baskets
 from cartlens.session import materialize
 from cartlens.sources import ShopData, shop_data
@@ -254,3 +256,81 @@ def forecast_baseline_metrics(spark, source, horizon: int = HORIZON_DAYS) -> Dat
     points = holdout_frame(prediction_points_frame(shop_data(spark, source), horizon))
     # Every baseline reads the final points: compute them once.
     return baseline_rows(materialize(points.where(F.col("split") == "final")), horizon)
+
+
+def with_reorder_dynamics(points: DataFrame) -> DataFrame:
+    """Add level, trend and spread of past reorder rates, and changes in ordering pace."""
+    def last(n):
+        return _by_user(-(n - 1), 0, "prediction_order_number")
+
+    def per(a, b) -> Column:
+        return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+    def spread(n) -> Column:
+        std = F.coalesce(F.stddev_samp(rate).over(last(n)), F.lit(0.0))
+        return F.when(std < 1e-6, 0.0).otherwise(std)
+
+    rate, gap = F.col("previous_order_reorder_rate"), F.col("current_order_days_since_prior")
+    usual, orders = F.col("historical_avg_days_between_orders"), F.col("previous_orders").cast("double")
+    out = points.select("*", F.avg(rate).over(last(5)).alias("recent_5_reorder_rate"), F.avg(gap).over(last(5)).alias("_gap_5"),
+                        spread(3).alias("reorder_std_3"), spread(5).alias("reorder_std_5"))
+    return out.select(
+        "*", (F.col("recent_3_order_reorder_rate") - F.col("historical_reorder_rate")).alias("reorder_trend_3"),
+        (rate - F.col("historical_reorder_rate")).alias("reorder_trend_previous"),
+        per(F.lit(1.0), F.col("recent_3_order_interval")).alias("recent_3_frequency"),
+        per(F.lit(1.0), F.col("_gap_5")).alias("recent_5_frequency"),
+        per(gap, usual).alias("interval_ratio"), (F.col("recent_3_order_interval") - F.col("_gap_5")).alias("interval_trend"),
+        (per(F.lit(1.0), F.col("recent_3_order_interval")) - per(orders, usual)).alias("frequency_change"),
+        (1.0 / (F.col("reorder_std_3") + 1e-6)).alias("reorder_consistency"),
+        (orders / (gap + 1.0)).alias("activity_maturity")).drop("_gap_5")
+
+
+REORDER_DYNAMICS = ["recent_5_reorder_rate", "reorder_std_3", "reorder_std_5", "reorder_trend_3", "reorder_trend_previous",
+                    "recent_3_frequency", "recent_5_frequency", "interval_ratio", "interval_trend", "frequency_change",
+                    "reorder_consistency", "activity_maturity"]
+
+
+def reorder_dynamics_features(spark, source) -> DataFrame:
+    """Rolling reorder-rate and pace features per prediction point."""
+    points = prediction_points_frame(shop_data(spark, source))
+    return with_reorder_dynamics(points).select("prediction_order_id", *REORDER_DYNAMICS)
+
+
+def feature_drift(rows: DataFrame, features: list[str]) -> DataFrame:
+    """How far each feature's distribution moved from one ``month`` to the next.
+
+    ``distance`` is the largest difference between the two months' shares of rows up to
+    a value.  Values are counted first.  Each count enters its own month and, negatively, the
+    next one, as whole numbers that add up to 0 within a month and feature, so one
+    running total over all of them serves every pair of months.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.round(F.coalesce(F.col(f).cast("double"), F.lit(0.0)), 6)
+                                          .alias("value")) for f in features])).alias("v")
+    counts = materialize(rows.select("month", values).select("month", "v.*").groupBy("month", "feature", "value")
+                         .agg(F.count("*").alias("n")))
+    means = (rows.groupBy("month").agg(F.count("*").alias("points"), F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.avg(F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias("mean_value"))
+        for f in features]).alias("m")).select("month", "points", F.explode("m").alias("m")).select("month", "points", "m.*"))
+    before = means.select(F.add_months("month", 1).alias("month"), "feature", F.col("points").alias("previous_points"),
+                          F.col("mean_value").alias("previous_mean"))
+    pairs = materialize(means.join(before, ["month", "feature"]))  # a row per month and feature
+    sizes = pairs.select("month", "feature", "points", "previous_points")
+    now = counts.join(sizes, ["month", "feature"]).select(
+        "month", "feature", "value", (F.col("n").cast("decimal(20,0)") * F.col("previous_points")).alias("change"))
+    then = counts.withColumn("month", F.add_months("month", 1)).join(sizes, ["month", "feature"]).select(
+        "month", "feature", "value", (-F.col("n").cast("decimal(20,0)") * F.col("points")).alias("change"))
+    changes = (now.unionByName(then).groupBy("month", "feature", "value")
+               .agg(F.sum("change").cast("decimal(38,0)").alias("change")))
+    largest = (running_totals(changes, [F.col("month").asc(), F.col("feature").asc(), F.col("value").asc()], ["change"])
+               .groupBy("month", "feature").agg(F.max(F.abs("running_change")).cast("double").alias("most")))
+    return pairs.join(largest, ["month", "feature"]).select(
+        "month", "feature", "points", "mean_value", "previous_mean",
+        (F.col("most") / F.col("points") / F.col("previous_points")).alias("distance"))
+
+
+def forecast_feature_drift(spark, source) -> DataFrame:
+    """Drift of every forecasting feature between calendar months in which the points' orders landed."""
+    data = shop_data(spark, source)
+    landed = data.orders.select(F.col("order_id").alias("prediction_order_id"), utc_month("loaded_at").alias("month"))
+    rows = prediction_points_frame(data).select("prediction_order_id", *HISTORY_FEATURES).join(landed, "prediction_order_id")
+    return feature_drift(materialize(rows), HISTORY_FEATURES)

@@ -245,3 +245,10 @@ def frequently_bought_together(spark, source, min_orders: int = 100, k: int = 10
     order = [F.col("co_purchase_orders").desc(), F.col("product_a").asc(), F.col("product_b").asc()]
     return top_k(counted, order, k).select("rank_no", "product_a", "product_b",
                                            "co_purchase_orders")
+
+
+def strong_repeat_products(spark, source, min_purchases: int = 1000, min_reorder_rate: float = 75.0) -> DataFrame:
+    """All products bought often and mostly by customers who bought them before."""
+    return product_metrics(shop_data(spark, source)).where(
+        (F.col("total_purchases") >= min_purchases) & (F.col("reorder_rate") >= min_reorder_rate)).select(
+        "product_id", "product_name", "department", "total_purchases", "unique_customers", "reorder_rate")

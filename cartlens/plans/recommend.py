@@ -382,6 +382,65 @@ def positive_rate_diagnostics(spark, source) -> DataFrame:
         F.count("*").cast("long").alias("customers"))
 
 
+# Upper bounds of the customer's reorder rate of a product, each exclusive.
+REORDER_BANDS = [(0.25, "1-24%"), (0.50, "25-49%"), (0.75, "50-74%")]
+
+
+def ranking_label_breakdown(spark, source) -> DataFrame:
+    """Positive rate of the ranking rows in all and by the customer's reorder rate of the product."""
+    rate = F.col("customer_product_reorder_rate")
+    band = F.when(rate == 0, "0%")
+    for upper, label in REORDER_BANDS:
+        band = band.when(rate < upper, label)
+    per_user = (ranking_frame(shop_data(spark, source))
+                .select("user_id", "target", F.explode(F.array(F.lit("all"), band.otherwise("75%+"))).alias("reorder_band"))
+                .groupBy("reorder_band", "user_id").agg(F.count("*").alias("n"), F.sum("target").alias("t")))
+    own = F.col("t") / F.col("n")
+    return per_user.groupBy("reorder_band").agg(
+        F.sum("n").alias("ranking_rows"), F.sum("t").alias("positives"), (F.sum("t") / F.sum("n")).alias("positive_rate"),
+        F.count("*").alias("customers"), F.avg(own).alias("avg_customer_rate"), F.min(own).alias("min_customer_rate"),
+        F.max(own).alias("max_customer_rate"))
+
+
+def ranking_feature_ranges(spark, source) -> DataFrame:
+    """Range of each ranking feature, and its mean among bought and not bought candidates."""
+    def figures(f: str) -> Column:
+        x = F.col(f).cast("double")
+        return F.struct(F.lit(f).alias("feature"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
+                        F.avg(F.when(F.col("target") == 1, x)).alias("mean_positive"),
+                        F.avg(F.when(F.col("target") == 0, x)).alias("mean_negative"))
+    one = ranking_frame(shop_data(spark, source)).agg(F.array(*map(figures, RANKING_FEATURES)).alias("f"))
+    return one.select(F.explode("f").alias("f")).select("f.*")
+
+
+FEATURE_MEANINGS = {
+    "previous_purchases": "how often the customer bought the product",
+    "previous_reorders": "how often the customer came back for the product",
+    "customer_product_reorder_rate": "share of the customer's purchases of the product that were repeats",
+    "first_purchase_order": "how early in their history the customer discovered the product",
+    "last_purchase_order": "in which order the customer last bought the product",
+    "purchase_recency": "orders since the customer last bought the product",
+    "avg_cart_position": "how early the product goes into the customer's cart",
+    "previous_orders": "how long the customer has been ordering",
+    "avg_basket_size": "how large the customer's orders are",
+    "avg_days_between_orders": "how many days the customer waits between orders",
+    "customer_reorder_rate": "how much the customer sticks to known products",
+    "product_purchase_count": "how much of the product is sold",
+    "product_unique_customers": "how many customers the product reaches",
+    "product_reorder_rate": "how often buyers of the product come back for it",
+    "customer_department_purchases": "how much the customer buys in the product's department",
+    "customer_department_share": "how much of the customer's shopping is in the product's department",
+    "product_department_popularity": "how much of its department's sales the product makes",
+}
+
+
+def ranking_feature_guide(spark, source) -> DataFrame:
+    """The ranking features by importance, each with its meaning in business terms."""
+    meanings = spark.createDataFrame(list(FEATURE_MEANINGS.items()), "feature string, meaning string")
+    return boosted_ranker(spark, source).join(meanings, "feature").select(
+        "importance_rank", "feature", "meaning", "importance")
+
+
 # ---- recommendations ------------------------------------------------------------
 
 RANKER = "recommendation_ranker"

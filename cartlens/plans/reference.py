@@ -2,12 +2,14 @@
 
 Each ``sql/<job>.sql`` file computes what the job of the same name returns,
 over the landed tables as views (shop_orders, prior_lines, train_lines,
-products, aisles, departments).  The tests run it on an independent SQL
-engine and compare the rows with the Spark job.
+products, aisles, departments).  ``{other_job}`` stands for the result of another
+job.  The tests run it on an independent SQL engine and compare the rows with the
+Spark job.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent / "sql"
@@ -18,4 +20,5 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda other: f"(\n{reference_sql(other[1])}\n)", text)

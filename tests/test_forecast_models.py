@@ -57,3 +57,47 @@ def test_comparison_states_the_share_of_the_error_saved(spark):
         "target string, baseline string, mae double")
     got = {r["target"]: r["improvement"] for r in fm.compare_errors(models, baselines).collect()}
     assert got == {"basket": pytest.approx(25.0), "rate": pytest.approx(-25.0)}
+
+
+def test_every_way_to_train_beats_the_mean(points):
+    quick = {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3}
+    scored = fm.variant_scores(points, quick)
+    assert len(scored) == 9
+    for (target, variant), rows in scored.items():
+        m = regression_metrics(rows.where(F.col("split") == "selection"), target, "_p").first()
+        # The absolute error aims at the median, and the log scale below the mean.
+        assert m["r2"] > (-0.2 if variant in ("absolute", "log") else 0), (target, variant)
+    weights = {c for cols in fm.RATE_WEIGHTS.values() for c in cols}
+    check_no_leakage(sorted(weights), TARGETS)
+
+
+def test_improvements_are_positive_where_the_model_is_better(spark):
+    figures = "target string, mae double, rmse double, precision double, recall double, f1 double"
+    models = spark.createDataFrame([("next_basket_size", 3.0, 5.0, None, None, None),
+                                    ("next_order_within_horizon", None, None, .9, .5, .6)], figures)
+    baselines = spark.createDataFrame([("next_basket_size", 4.0, 4.0, None, None, None, "previous", 9),
+                                       ("next_order_within_horizon", None, None, .6, 0.0, None, "interval", 9)],
+                                      figures + ", baseline string, points long")
+    got = {(r.target, r.metric): r.improvement for r in fm.improvements(models, baselines).collect()}
+    assert got == {("next_basket_size", "mae"): pytest.approx(25), ("next_basket_size", "rmse"): pytest.approx(-25),
+                   ("next_order_within_horizon", "precision"): pytest.approx(50),
+                   ("next_order_within_horizon", "recall"): None, ("next_order_within_horizon", "f1"): None}
+
+
+def test_forecast_check_refuses_gaps_and_repeats(spark):
+    good = spark.createDataFrame([(1, .5, .5, 2.0)], "user_id long, order_likelihood double, expected_reorder_rate double, "
+                                                     "expected_basket_size double")
+    fm.check_forecast_master(good)
+    for bad in (good.union(good), good.withColumn("order_likelihood", F.lit(None).cast("double"))):
+        with pytest.raises(ValueError):
+            fm.check_forecast_master(bad)
+
+
+def test_summary_counts_every_customer(spark):
+    rows = [(i, i / 10, i / 20, float(i), "Loyal" if i % 2 else "Regular") for i in range(1, 10)]
+    master = spark.createDataFrame(rows, "user_id long, order_likelihood double, expected_reorder_rate double, "
+                                         "expected_basket_size double, segment string")
+    got = {r["item"]: r for r in fm.summarize_forecasts(master).collect()}
+    assert (got["Loyal"].customers, got["Regular"].customers) == (5, 4)
+    basket = got["expected_basket_size"]
+    assert (basket.customers, basket["min"], basket.p25, basket["median"], basket["max"]) == (9, 1, 3, 5, 9)
