@@ -1,8 +1,9 @@
 -- Largest gap between the cumulative distributions of each feature in two months in a row.
 WITH o AS (SELECT DISTINCT order_id AS prediction_order_id,
                   CAST(date_trunc('month', make_timestamp(epoch_us(loaded_at))) AS DATE) AS month FROM shop_orders),
-p AS (SELECT month, COLUMNS(x -> x NOT IN ('month', 'user_id', 'prediction_order_id', 'prediction_order_number')
-                                 AND x NOT LIKE 'next_%')::DOUBLE
+p AS (SELECT month, COLUMNS(* EXCLUDE (month, user_id, prediction_order_id, prediction_order_number,
+                                       next_order_within_horizon, next_days_since_prior_order, next_basket_size,
+                                       next_reorder_rate))::DOUBLE
       FROM {prediction_points} JOIN o USING (prediction_order_id)),
 long AS (SELECT month, feature, COALESCE(v, 0) AS v FROM p UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE month)))),
 m AS (SELECT month, feature, COUNT(*) AS points, AVG(v) AS mean_value FROM long GROUP BY 1, 2),

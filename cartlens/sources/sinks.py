@@ -32,6 +32,13 @@ def _files(spark: SparkSession, path: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders directly below ``path`` whose names start with ``prefix``, in order; none if it does not exist."""
+    files, place = _files(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    return [f"{path}/{name}" for name in sorted(names) if name.startswith(prefix)]
+
+
 def complete_run(spark: SparkSession, path: str) -> None:
     """Mark a run that wrote several tables below ``path`` as complete."""
     files, marker = _files(spark, f"{path}/_SUCCESS")
@@ -40,13 +47,10 @@ def complete_run(spark: SparkSession, path: str) -> None:
 
 def newest_run(spark: SparkSession, table: str, output: str | None = None) -> str:
     """The folder of the newest complete run of ``table``; runs that failed or still write are passed over."""
-    root = os.path.join(output_root(spark, output), table)
-    files, path = _files(spark, root)
-    runs = [] if not files.exists(path) else sorted(
-        (f.getPath().getName() for f in files.listStatus(path) if f.getPath().getName().startswith("run=")), reverse=True)
-    for run in runs:
-        if files.exists(_files(spark, f"{root}/{run}/_SUCCESS")[1]):
-            return f"{root}/{run}"
+    for run in reversed(subfolders(spark, os.path.join(output_root(spark, output), table), "run=")):
+        files, marker = _files(spark, f"{run}/_SUCCESS")
+        if files.exists(marker):
+            return run
     raise FileNotFoundError(f"no complete run of {table} below {output_root(spark, output)}")
 
 

@@ -1,7 +1,6 @@
-"""Structured Streaming jobs: incremental upsert of landed item rows."""
+"""Structured Streaming jobs over landed files."""
 
-from cartlens.streaming.merge import (item_stream, merge_batch, merge_late_items, merge_stream,
-                                      read_merged_items, valid_items)
+from cartlens.streaming.daily_sales import update_daily_sales
+from cartlens.streaming.merge import merge_late_items, read_merged_items
 
-__all__ = ["item_stream", "merge_batch", "merge_late_items", "merge_stream",
-           "read_merged_items", "valid_items"]
+__all__ = ["merge_late_items", "read_merged_items", "update_daily_sales"]

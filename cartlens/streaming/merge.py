@@ -1,160 +1,32 @@
 """Streaming upsert of landed item rows into the order-items table.
 
-Item files arrive over time: most rows land with their order, some arrive
-late and some are delivered again with a newer ``loaded_at``.  The stream
-reads every item file under the landing folders with an explicit schema
-and merges each micro-batch into a target table keyed by
-(order_id, product_id):
-
-* rows whose ``reordered`` flag is not 0 or 1 are not merged;
-* inside a batch, and against the table, a key keeps the row with the
-  greatest ``loaded_at`` (an exact copy changes nothing).
-
-That rule is a commutative, idempotent maximum, so the table after the last
-batch equals one batch over all rows whatever the batch sizes, the order in
-which late rows arrive, or how often a batch is replayed.
-
-Target layout.  The table is split into ``buckets`` hash buckets of
-order_id.  A batch rewrites only the buckets it touches, into a fresh folder
-``data/<uuid>/bucket=<b>``, and then commits a small record ``_log/<uuid>``
-with the next version number and the current folder of every bucket.  Readers
-use the newest complete commit only, so a batch that dies half-way leaves no
-trace in the table and blocks no later one.  Batch ids play no part: a batch
-that is replayed merges the same rows again, which changes nothing, and a
-stream that starts anew with another checkpoint folder adds to the table.
+Most item rows land with their order, some arrive late, and some are delivered again
+with a newer ``loaded_at``.  Rows with a valid reorder flag are appended as they
+land; the table read back keeps the row with the greatest ``loaded_at`` of every
+(order_id, product_id).
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.sources import latest_per_key
 from cartlens.sources.schemas import ORDER_LINES
+from cartlens.streaming.landing import append_stream, landed_stream, read_appended
 
 ITEM_KEY = ["order_id", "product_id"]
-ITEM_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered", "loaded_at"]
-DEFAULT_BUCKETS = 64
-COMMIT = "version long, commit string, bucket int, path string"
-
-
-def item_stream(spark: SparkSession, folders: list[str], files_per_batch: int = 1) -> DataFrame:
-    """Item files under ``folders`` as one stream, read with the fixed item schema.
-
-    Files are taken oldest first, at most ``files_per_batch`` per folder and
-    micro-batch.
-    """
-    streams = [spark.readStream.schema(ORDER_LINES)
-               .option("maxFilesPerTrigger", files_per_batch)
-               .option("latestFirst", "false")
-               .parquet(folder) for folder in folders]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out.select(*ITEM_COLUMNS)
-
-
-def valid_items(rows: DataFrame) -> DataFrame:
-    """Rows with a 0/1 reorder flag, collapsed to the latest row per key."""
-    good = rows.where(F.col("reordered").isin(0, 1))
-    return latest_per_key(good, ITEM_KEY, ["loaded_at"], ["add_to_cart_order", "reordered"])
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
-
-
-def current_files(spark: SparkSession, target: str) -> tuple[int, dict[int, str]]:
-    """(newest version or -1, {bucket: folder}) of the target table.
-
-    The commit record holds one row per bucket, so at most ``buckets`` small
-    rows reach the driver.  A log that exists but cannot be read is an error.
-    """
-    log_path = f"{target}/_log"
-    if not _exists(spark, log_path):
-        return -1, {}
-    log = spark.read.schema(COMMIT).option("recursiveFileLookup", "true").parquet(log_path)
-    newest = log.agg(F.max(F.struct("version", "commit")).alias("m")).select("m.*").first()
-    if newest["version"] is None:
-        return -1, {}
-    rows = log.where(F.col("commit") == newest["commit"]).select("bucket", "path").collect()
-    return newest["version"], {r["bucket"]: r["path"] for r in rows}
 
 
 def read_merged_items(spark: SparkSession, target: str) -> DataFrame:
-    """The target table as of its newest commit (empty before the first one)."""
-    _, files = current_files(spark, target)
-    if not files:
-        return spark.createDataFrame([], ORDER_LINES).select(*ITEM_COLUMNS)
-    return spark.read.schema(ORDER_LINES).parquet(*files.values()).select(*ITEM_COLUMNS)
-
-
-def merge_batch(batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert one micro-batch into the target table and commit it."""
-    spark = batch.sparkSession
-    version, files = current_files(spark, target)
-    # The collapsed batch feeds both the bucket list and the rewrite; keep it
-    # so the micro-batch source is read once.
-    rows = valid_items(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _rewrite_buckets(spark, rows, version + 1, target, buckets, files)
-    finally:
-        rows.unpersist()
-
-
-def _rewrite_buckets(spark: SparkSession, rows: DataFrame, version: int, target: str,
-                     buckets: int, files: dict[int, str]) -> None:
-    """Rewrite the buckets ``rows`` touch into a new folder, then commit them."""
-    # At most ``buckets`` distinct values reach the driver.
-    touched = sorted(r["b"] for r in rows.select(_bucket(buckets).alias("b"))
-                     .distinct().collect())
-    if not touched:
-        return
-    old_paths = [files[b] for b in touched if b in files]
-    if old_paths:
-        old = spark.read.schema(ORDER_LINES).parquet(*old_paths).select(*ITEM_COLUMNS)
-        rows = valid_items(old.unionByName(rows.select(*ITEM_COLUMNS)))
-    commit = uuid.uuid4().hex
-    folder = f"{target}/data/{commit}"
-    (rows.select(*ITEM_COLUMNS, _bucket(buckets).alias("bucket")).write.mode("errorifexists")
-     .option("compression", "zstd").partitionBy("bucket").parquet(folder))
-    files.update({b: f"{folder}/bucket={b}" for b in touched})
-    record = spark.createDataFrame([(version, commit, int(b), p) for b, p in sorted(files.items())], COMMIT)
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{target}/_log/{commit}")
-
-
-def merge_stream(items: DataFrame, target: str, checkpoint: str,
-                 buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
-                 query_name: str | None = None):
-    """Start the upsert query; with ``available_now`` it stops when the input is consumed.
-
-    ``checkpoint`` keeps the stream's progress: start again with the same
-    folder to resume after a stop or a failure.
-    """
-    writer = (items.writeStream
-              .foreachBatch(lambda df, _: merge_batch(df, target, buckets))
-              .option("checkpointLocation", checkpoint))
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """One row per item, the one that landed last, of all that was appended so far."""
+    return latest_per_key(read_appended(spark, target, ORDER_LINES), ITEM_KEY, ["loaded_at"],
+                          ["add_to_cart_order", "reordered"]).select(*ORDER_LINES.names)
 
 
 def merge_late_items(spark: SparkSession, folders: list[str], target: str, checkpoint: str,
-                     files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Consume every item file under ``folders`` into ``target``; return the table."""
-    query = merge_stream(item_stream(spark, folders, files_per_batch), target, checkpoint,
-                         buckets)
-    query.awaitTermination()
+                     files_per_batch: int = 1) -> DataFrame:
+    """Append every item file that landed below ``folders`` since the last run; return the merged table."""
+    rows = landed_stream(spark, folders, ORDER_LINES, files_per_batch).where(F.col("reordered").isin(0, 1))
+    append_stream(rows, target, checkpoint).awaitTermination()
     return read_merged_items(spark, target)
