@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlens.plans import (baskets, candidates, customers, dashboard, departments, etl, features,
+from cartlens.plans import (baskets, candidates, changes, customers, dashboard, departments, etl, features,
                             forecast_models, forecasting, orders, products, recommend,
                             quality, strategy)
 from cartlens.sources import loaders
@@ -120,11 +120,14 @@ JOBS = {
     "ranking_label_breakdown": recommend.ranking_label_breakdown,
     "ranking_feature_ranges": recommend.ranking_feature_ranges,
     "ranking_feature_guide": recommend.ranking_feature_guide,
+    "retrain_forecasts_monthly": forecast_models.retrain_forecasts_monthly,
     "publish_dashboard_extracts": dashboard.publish_dashboard_extracts,
+    "publish_customer_changes": changes.publish_customer_changes,
     # prescriptive strategy
     "recommendation_profile": strategy.recommendation_profile,
     "surrogate_segments_priority": strategy.surrogate_segments_priority,
     "next_best_action": strategy.next_best_action,
     "build_strategy_master": strategy.build_strategy_master,
     "strategy_distribution": strategy.strategy_distribution,
+    "action_test_groups": strategy.action_test_groups,
 }

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import clip, percent
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
-from cartlens.operators.learn import check_no_leakage, fit_gbt, score, select_config
+from cartlens.functions.columns import utc_month
+from cartlens.operators.learn import check_no_leakage, fit_gbt, load_model, save_model, score, select_config
 from cartlens.operators.stats import exact_quantiles
 from cartlens.session import materialize
 from cartlens.plans.forecasting import (BASKET_FEATURES, HISTORY_FEATURES, ROLLING_FEATURES,
@@ -319,3 +320,53 @@ def forecast_variant_search(spark, source) -> DataFrame:
     return spark.createDataFrame(
         [(*row[:5], best[row[0]] == row[1], row[5] if best[row[0]] == row[1] else None) for row in found],
         "target string, variant string, mae double, rmse double, r2 double, is_best boolean, final_mae double")
+
+
+# ---- monthly retraining ------------------------------------------------------------
+
+# What each monthly model learns: target -> features, kind, simple forecast (None: the share of outcomes), bounds.
+MONTHLY_FORECASTS = {
+    "next_order_within_horizon": (LIKELIHOOD_FEATURES, "classifier", None, (0.0, 1.0)),
+    "next_reorder_rate": (REORDER_FEATURES, "regressor", "historical_reorder_rate", (0.0, 1.0)),
+    "next_basket_size": (BASKET_SIZE_FEATURES, "regressor", "historical_avg_basket_size", (1.0, None)),
+}
+MONTHLY_CONFIG = {"maxIter": 25, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 0.8, "minInstancesPerNode": 20}
+
+
+def retrain_forecasts_monthly(spark, source, output: str | None = None, config: dict | None = None) -> DataFrame:
+    """Fit, save and measure the forecasts month by month, each on what was known when the month began.
+
+    A point is known once its next order has landed.  Each month's saved models, read
+    back, forecast the points whose next order landed in that month.  One row per month
+    and target with the root mean squared errors of the model and of a simple forecast.
+    """
+    data = shop_data(spark, source)
+    landed = data.orders.select("user_id", F.col("order_number").alias("next_order_number"),
+                                utc_month("loaded_at").alias("month"))
+    points = materialize(with_basket_dynamics(with_rolling_behaviour(prediction_points_frame(data)))
+                         .join(landed, ["user_id", "next_order_number"]))
+    per_month = sorted((m, n) for m, n in points.groupBy("month").count().collect())  # a row a month
+    found, known = [], 0
+    for month, n in per_month:
+        before, now = points.where(F.col("month") < month), points.where(F.col("month") == month)
+        if known:
+            found += [(month, target, known, n, *_monthly_errors(before, now, target, f"{target}/{month:%Y-%m}", output,
+                                                                 config or MONTHLY_CONFIG)) for target in MONTHLY_FORECASTS]
+        known += n
+    return spark.createDataFrame(found, "month date, target string, training_points long, test_points long, "
+                                        "model_error double, baseline_error double")
+
+
+def _monthly_errors(before: DataFrame, now: DataFrame, target: str, name: str, output: str | None, config: dict
+                    ) -> tuple[float, float]:
+    features, kind, simple, (low, high) = MONTHLY_FORECASTS[target]
+    check_no_leakage(features, TARGETS)
+    share = F.lit(before.agg(F.avg(target)).first()[0])
+    if kind == "regressor" or before.select(target).distinct().count() > 1:
+        save_model(fit_gbt(before, features, target, kind, config), features, f"forecast_models/{name}", output)
+        now = score(load_model(f"forecast_models/{name}", features, output), now, features, "_p", kind)
+    else:
+        now = now.withColumn("_p", share)  # only one outcome is known yet
+    now = now.withColumn("_p", clip("_p", low, high))
+    errors = [F.sqrt(F.avg((p - F.col(target)) ** 2)) for p in (F.col("_p"), F.col(simple) if simple else share)]
+    return tuple(now.agg(*[e.alias(f"e{k}") for k, e in enumerate(errors)]).first())

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cartlens.functions import cart_band, count_reordered, percent, safe_div
 from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number
-from cartlens.operators.stats import attach, exact_median, with_share
+from cartlens.operators.stats import attach, exact_median, exact_quantiles, with_share
 from cartlens.operators.topk import top_k
 from cartlens.plans.metrics import customer_product_counts, product_metrics
+from cartlens.session import materialize
 from cartlens.sources import shop_data
 from cartlens.sources.sinks import write_parquet
 from cartlens.operators.joins import bounded_broadcast
@@ -72,9 +73,10 @@ def quadrant(volume, rate, volume_cut, rate_cut):
 
 
 def _with_medians(p: DataFrame) -> DataFrame:
-    medians = p.agg(exact_median("total_purchases").alias("volume_median"),
-                    exact_median("reorder_rate").alias("reorder_median"))
-    return attach(p, medians)
+    """Products with the median purchases and reorder percent of all; no task holds all values."""
+    p = materialize(p)
+    return attach(attach(p, exact_quantiles(p, "total_purchases", {"volume_median": 0.5})),
+                  exact_quantiles(p, "reorder_rate", {"reorder_median": 0.5}))
 
 
 def product_quadrants(spark, source) -> DataFrame:

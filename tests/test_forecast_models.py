@@ -101,3 +101,13 @@ def test_summary_counts_every_customer(spark):
     assert (got["Loyal"].customers, got["Regular"].customers) == (5, 4)
     basket = got["expected_basket_size"]
     assert (basket.customers, basket["min"], basket.p25, basket["median"], basket["max"]) == (9, 1, 3, 5, 9)
+
+
+def test_monthly_models_beat_the_simple_forecasts(spark, sf_mid, tmp_path):
+    rows = fm.retrain_forecasts_monthly(spark, sf_mid, str(tmp_path)).collect()
+    assert len(rows) >= 3 and len({(r.month, r.target) for r in rows}) == len(rows)
+    for target in fm.MONTHLY_FORECASTS:
+        mine = [r for r in rows if r.target == target]
+        model, simple = (sum(getattr(r, c) * r.test_points for r in mine) for c in ("model_error", "baseline_error"))
+        assert model < simple, target
+        assert all(a.training_points + a.test_points == b.training_points for a, b in zip(mine, mine[1:]))
