@@ -29,8 +29,10 @@ from cartlens.llm.components import connected_components
 from cartlens.llm.shared import free_name, stage_table, text_or_empty, text_slices
 from cartlens.llm.words import hash_windows, hash_words, mix
 
-MEMBERS_PER_BLOCK = 512
+# A block, and the small buckets that share a task, are bounded in members and in bytes of text.
+MEMBERS_PER_BLOCK = 1024
 MEMBERS_PER_TASK = 1000
+BYTES_PER_TASK = 16 << 20
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -78,8 +80,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows:
             for j, i in enumerate(full):
                 digests[i], hashes[i] = _set_digest(sets[i]), band[j]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(digests, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
-            ["doc_id", "set_digest", "bands"])
+            [batch.column(0), pa.array(digests, pa.binary()), pa.array(hashes, pa.list_(pa.int64())),
+             pa.array(np.diff(offsets))],
+            ["doc_id", "set_digest", "bands", "n_bytes"])
 
 
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -172,24 +175,25 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall
     bands, rows = choose_bands(similarity, recall)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
     signed = stage_table(source.mapInArrow(lambda b: _signatures(b, width, bands, rows),
-                                           "doc_id long, set_digest binary, bands array<long>"), "signatures")
+                                           "doc_id long, set_digest binary, bands array<long>, n_bytes long"), "signatures")
     members = stage_table(
         signed.where("set_digest is not null").groupBy("set_digest")
-        .agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+             F.max("n_bytes").alias("n_bytes")),
         "members")
-    in_bucket = members.select("set_digest", F.posexplode("bands").alias("band", "bucket"))
+    in_bucket = members.select("set_digest", "n_bytes", F.posexplode("bands").alias("band", "bucket"))
     buckets = (in_bucket.groupBy("band", "bucket")
-               .agg(F.count("*").alias("size"), F.sum(F.xxhash64("set_digest").cast("decimal(20,0)")).alias("who"))
+               .agg(F.count("*").alias("size"), F.sum("n_bytes").alias("bytes"), F.sum(F.xxhash64("set_digest").cast("decimal(20,0)")).alias("who"))
                .where("size > 1"))
     # Buckets of later bands that hold exactly the same members add no pairs.
-    buckets = stage_table(buckets.groupBy("size", "who").agg(F.min(F.struct("band", "bucket")).alias("b"))
+    buckets = stage_table(buckets.groupBy("size", "who").agg(F.min(F.struct("band", "bucket", "bytes")).alias("b"))
                           .select("size", "b.*"), "buckets")
-    meeting = in_bucket.join(buckets, ["band", "bucket"]).join(members, "set_digest")
-    n_blocks = F.ceil(F.col("size") / MEMBERS_PER_BLOCK).cast("int")
+    meeting = in_bucket.drop("n_bytes").join(buckets, ["band", "bucket"]).join(members, "set_digest")
+    n_blocks = F.greatest(F.ceil(F.col("size") / MEMBERS_PER_BLOCK), F.ceil(F.col("bytes") / BYTES_PER_TASK)).cast("int")
     side = F.pmod(F.xxhash64("set_digest", "band"), n_blocks).cast("int")
     placed = stage_table(meeting.withColumn("blocks", n_blocks).withColumn("side", side), "meetings")
-    small = placed.where("blocks = 1").count()
-    tasks = max(1, -(-small // MEMBERS_PER_TASK))
+    small, small_bytes = placed.where("blocks = 1").agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    tasks = max(1, -(-small // MEMBERS_PER_TASK), -(-small_bytes // BYTES_PER_TASK))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     with_text = placed.join(source.withColumnRenamed("doc_id", "member"), "member")
     units = (with_text.withColumn("other", other)
@@ -203,7 +207,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall
     classes = connected_components(links.select(F.col("member").alias("a"), F.col("linked").alias("b")))
     per_member = (links.groupBy("member").agg(F.sum("links").alias("links"))
                   .join(classes.withColumnRenamed("node", "member"), "member", "left"))
-    by_set = members.drop("bands").join(per_member, "member", "left")
+    by_set = members.drop("bands", "n_bytes").join(per_member, "member", "left")
     return (signed.select("doc_id", "set_digest").join(by_set, "set_digest", "left")
             .select("doc_id", F.coalesce("component", "member", "doc_id").alias("class_id"),
                     (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links")))
