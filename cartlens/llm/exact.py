@@ -22,10 +22,11 @@ from cartlens.llm.shared import free_name, stage_table, text_or_empty
 
 HOT_SHARE = 1000
 SALTS = 64
+ROWS_AT_ONCE = 1000
 
 
 def _digests(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
         text = pc.ascii_lower(batch.column(1))
         digest = pa.array([hashlib.sha256(x.as_buffer()).digest() for x in text], pa.binary())
         last = text if with_text else batch.column(2)

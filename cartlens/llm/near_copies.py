@@ -30,10 +30,10 @@ from cartlens.llm.shared import free_name, stage_table, text_or_empty, text_slic
 from cartlens.llm.words import hash_windows, hash_words, mix
 
 # A block, and the small buckets that share a task, are bounded in members and in bytes of text.
-MEMBERS_PER_BLOCK = 1024
+MEMBERS_PER_BLOCK = 512
 MEMBERS_PER_TASK = 1000
 BYTES_PER_TASK = 16 << 20
-_COLUMNS_AT_ONCE = 8192
+_COLUMNS_AT_ONCE = 4096
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
