@@ -127,7 +127,7 @@ def encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 8 << 20
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 3 << 20
                   ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text, or one longer text."""
     for batch in batches:
