@@ -107,6 +107,7 @@ JOBS = {
     # baskets, coverage, drift, demand and extracts
     "customers_summary": customers.customers_summary,
     "segment_migration": customers.segment_migration,
+    "similar_customers": customers.similar_customers,
     "strong_repeat_products": products.strong_repeat_products,
     "basket_rules": baskets.basket_rules,
     "due_for_reorder": baskets.due_for_reorder,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import band, order_band, percent
 from cartlens.functions.columns import utc_month
+from cartlens.operators.nearest import most_similar
 from cartlens.operators.stats import attach, exact_median, with_share
 from cartlens.operators.topk import top_k
 from cartlens.plans.metrics import customer_metrics, order_baskets
@@ -187,3 +188,20 @@ def segment_migration(spark, source) -> DataFrame:
                .agg(F.count("*").alias("customers")))
     started = F.sum("customers").over(Window.partitionBy("month", "segment_before"))
     return counted.withColumn("share", percent("customers", started))
+
+
+def similar_customers(spark, source, k: int = 10) -> DataFrame:
+    """For each customer the ``k`` others whose items fall into the same aisles in the most similar shares.
+
+    Widens a campaign's audience from known good customers.  Similarity is the cosine of
+    the items per aisle; aisles without a name count too.
+    """
+    data = shop_data(spark, source)
+    aisles = (data.order_items.select("user_id", "product_id")
+              .join(data.products.select("product_id", "aisle_id"), "product_id").where("aisle_id is not null")
+              .groupBy("user_id", "aisle_id").agg(F.count("*").alias("items")))
+    tastes = aisles.groupBy("user_id").agg(F.collect_list(F.struct("aisle_id", "items")).alias("taste"))
+    near = most_similar(tastes.select(F.col("user_id").alias("id"), F.col("taste.aisle_id").alias("keys"),
+                                      F.col("taste.items").alias("counts")), k)
+    return near.select(F.col("id").alias("user_id"), F.col("rank").alias("neighbour_rank"),
+                       F.col("other").alias("neighbour_id"), "similarity")
