@@ -115,8 +115,11 @@ JOBS = {
     "discovery_product_lists": candidates.discovery_product_lists,
     "reorder_dynamics_features": forecasting.reorder_dynamics_features,
     "forecast_feature_drift": forecasting.forecast_feature_drift,
+    "latest_point_holdout": forecasting.latest_point_holdout,
+    "habit_change_features": forecasting.habit_change_features,
     "forecast_improvement": forecast_models.forecast_improvement,
     "forecast_variant_search": forecast_models.forecast_variant_search,
+    "reorder_rate_tuning": forecast_models.reorder_rate_tuning,
     "next_order_demand": recommend.next_order_demand,
     "ranking_label_breakdown": recommend.ranking_label_breakdown,
     "ranking_feature_ranges": recommend.ranking_feature_ranges,

@@ -149,6 +149,15 @@ def temporal_holdout_split(spark, source, min_points: int = 3) -> DataFrame:
         "user_id", "prediction_order_id", "reverse_rank", "split")
 
 
+def latest_point_holdout(spark, source) -> DataFrame:
+    """Latest point per customer = validation, earlier ones = train; customers with one point are left out.
+
+    For a model whose settings are fixed: it can learn from every earlier point.
+    """
+    ranked = holdout_frame(prediction_points_frame(shop_data(spark, source)), min_points=2)
+    return ranked.select("user_id", "prediction_order_id", (F.col("reverse_rank") == 0).alias("is_validation"))
+
+
 ROLLING_FEATURES = ["rolling_5_gap", "rolling_5_basket", "rolling_5_reorder", "gap_deviation",
                     "basket_deviation", "gap_std_5", "gap_consistency", "order_frequency",
                     "log_maturity"]
@@ -296,6 +305,36 @@ def reorder_dynamics_features(spark, source) -> DataFrame:
     return with_reorder_dynamics(points).select("prediction_order_id", *REORDER_DYNAMICS)
 
 
+# What a customer repeats: name -> its last value, its mean over the last three orders, its mean over all.
+HABITS = {"gap": ("current_order_days_since_prior", "recent_3_order_interval", "historical_avg_days_between_orders"),
+          "basket": ("previous_basket_size", "recent_3_order_basket", "historical_avg_basket_size"),
+          "reorder": ("previous_order_reorder_rate", "recent_3_order_reorder_rate", "historical_reorder_rate")}
+
+
+def with_habit_changes(points: DataFrame) -> DataFrame:
+    """Add how far each habit lately moved from what is usual for the customer, and how steady it is.
+
+    Per habit: ``_mean_5``, ``_std_3`` and ``_std_5`` over the last orders up to the point, the
+    last value and the recent mean less the usual one (``_last_change``, ``_recent_change``),
+    and ``_ratio``, the last value by the usual one.  What is undefined is 0.
+    """
+    added = {}
+    for habit, (last, recent, usual) in HABITS.items():
+        value = F.col(last).cast("double")
+        three, five = (_by_user(-(n - 1), 0, "prediction_order_number") for n in (3, 5))
+        added |= {f"{habit}_mean_5": F.avg(value).over(five), f"{habit}_std_3": F.stddev_samp(value).over(three),
+                  f"{habit}_std_5": F.stddev_samp(value).over(five), f"{habit}_last_change": value - F.col(usual),
+                  f"{habit}_recent_change": F.col(recent) - F.col(usual), f"{habit}_ratio": F.try_divide(value, F.col(usual))}
+    return points.select("*", *[F.coalesce(c, F.lit(0.0)).alias(name) for name, c in added.items()])
+
+
+def habit_change_features(spark, source) -> DataFrame:
+    """Changes in each customer's pace, basket and reordering per prediction point."""
+    points = prediction_points_frame(shop_data(spark, source))
+    known = set(points.columns) - {"prediction_order_id"}
+    return with_habit_changes(points).drop(*known)
+
+
 def feature_drift(rows: DataFrame, features: list[str]) -> DataFrame:
     """How far each feature's distribution moved from one ``month`` to the next.
 

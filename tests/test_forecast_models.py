@@ -111,3 +111,14 @@ def test_monthly_models_beat_the_simple_forecasts(spark, sf_mid, tmp_path):
         model, simple = (sum(getattr(r, c) * r.test_points for r in mine) for c in ("model_error", "baseline_error"))
         assert model < simple, target
         assert all(a.training_points + a.test_points == b.training_points for a, b in zip(mine, mine[1:]))
+
+
+def test_reorder_rate_on_either_scale_beats_the_historical_rate(points, baselines):
+    settings = {"medium": fm.RATE_SETTINGS["medium"]}
+    scored = fm.tuned_rates(points, settings)
+    assert set(scored) == {("medium", "rate"), ("medium", "log_odds")}
+    for rows in scored.values():
+        final = rows.where(F.col("split") == "final")
+        assert final.where(~F.col("_p").between(0, 1)).count() == 0
+        assert regression_metrics(final, "next_reorder_rate", "_p").first()["mae"] < baselines[
+            "next_reorder_rate", "historical"]["mae"]
