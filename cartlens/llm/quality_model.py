@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.shared import text_or_empty, text_slices
+from cartlens.llm.shared import stage_table, text_or_empty, text_slices
 
 PASSAGE_BYTES = 1000
 _BUCKETS = 256
@@ -111,9 +111,12 @@ class AttentionModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, label_col: str = "quality",
-          id_col: str = "doc_id", text_col: str = "text") -> AttentionModel:
+          id_col: str = "doc_id", text_col: str = "text", max_passages: int = 200_000) -> AttentionModel:
     """Fit on at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
+    In that order documents are taken whole while they have ``max_passages`` passages in all
+    (about 1 KB each in memory), so long texts can't fill the process that fits the model.
+
     ``labels`` has an id and a label of 0 or 1; rows without either are left
     out, and of several labels of one id the larger counts.  Without both kinds
     of labels the model is left untrained and scores near one half.
@@ -131,7 +134,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, label_c
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(packed, pa.binary())],
                                              ["_id", "_label", "_passages"])
 
-    sample = rows.mapInArrow(encoded, "_id long, _label double, _passages binary").toPandas()
+    sample = stage_table(rows.mapInArrow(encoded, "_id long, _label double, _passages binary"), "quality-sample")
+    in_order = Window.orderBy(F.xxhash64("_id"), "_id")  # over ids and sizes of the sampled documents
+    fitting = (sample.groupBy("_id").agg((F.sum(F.octet_length("_passages")) / (2 * _BUCKETS)).alias("_n"))
+               .withColumn("_total", F.sum("_n").over(in_order)).where(F.col("_total") <= max_passages))
+    sample = sample.join(F.broadcast(fitting.select("_id")), "_id").toPandas()
     model = AttentionModel()
     if sample["_label"].nunique() < 2:
         model.weights["out"] *= 0

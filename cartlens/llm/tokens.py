@@ -1,9 +1,9 @@
 """Token ids of whole texts from a tokenizer file, fast enough for large corpora.
 
-The tokenizer's pre-tokenizer never joins characters across white space, so a
-text's ids are the ids of its white-space-separated pieces in order.  Pieces
-repeat, so each batch of texts encodes every distinct piece once and the ids
-are then gathered with numpy.  Plain pieces (Latin letters, then ASCII
+Most word tokenizers never join characters across blanks, so a text's ids are the
+ids of its pieces between blanks in order.  Pieces repeat, so each batch of texts
+encodes every distinct piece once and the ids are then gathered with numpy.
+Tokenizers that do look at blanks are recognised when loaded and get whole texts.  Plain pieces (Latin letters, then ASCII
 punctuation) need none of the tokenizer's Unicode rules and go to its model
 in one long text; every other piece goes through the full tokenizer.
 """
@@ -64,6 +64,13 @@ class TextEncoder:
             self.final[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
         self.byte_letters = _byte_letters()
         self.has_short_way = bool(suffix) and self._short_way_agrees()
+        self.cuts_at_blanks = self._ids_stay_between_blanks()
+
+    def _ids_stay_between_blanks(self) -> bool:
+        """Whether texts have the ids of their pieces between blanks and line ends."""
+        tried = ["two words", " a  b\nC, 1 2 \n\n(d) ", "don't\t stop.\n"]
+        pieces = [self._all(text.replace("\n", " ").split(" ")) for text in tried]
+        return self._all(tried) == [[i for ids in text for i in ids] for text in pieces]
 
     def _short_way_agrees(self) -> bool:
         """Whether this tokenizer treats plain pieces as the short way does."""
@@ -103,9 +110,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): text ``i`` has ``ids[first[i]:first[i + 1]]``, the end id included."""
-        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
-        first_piece = pieces.offsets.to_numpy().astype(np.int64)
-        coded = pieces.flatten().dictionary_encode()
+        pieces, first_piece = pc.fill_null(texts, ""), np.arange(len(texts) + 1)
+        if self.cuts_at_blanks:
+            split = pc.split_pattern(pc.replace_substring(pieces, "\n", " "), " ")
+            pieces, first_piece = split.flatten(), split.offsets.to_numpy().astype(np.int64)
+        coded = pieces.dictionary_encode()
         table, start, length = self._pieces(coded.dictionary)
         ids, ends = gather(table, start, length, coded.indices.to_numpy())
         before = np.concatenate([[0], ends])[first_piece - first_piece[0]]

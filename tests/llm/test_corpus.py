@@ -2,10 +2,12 @@
 
 import collections
 import hashlib
+import os
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +15,7 @@ from cartlens.llm import (credentials, exact, language_model, mixing, near_copie
                           repeated_passages, rules, token_files)
 from cartlens.llm.components import connected_components
 from cartlens.llm.elias_fano import Sequence, encode
-from cartlens.llm.tokens import default_tokenizer
+from cartlens.llm.tokens import TextEncoder, default_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept boolean, _salt string, n_words string"
@@ -231,6 +233,15 @@ def test_token_files_and_packing_keep_every_id(docs, none):
     assert token_files.read_documents(*token_files.write_sequences(none, default_tokenizer())).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_have_the_ids_of_any_tokenizer(name):
+    path = os.path.join(os.path.dirname(default_tokenizer()), name)
+    plain, texts = Tokenizer.from_file(path), ["two words", " a  b\n\nC, don't\t(d) ", "", None, "\n", prose(5, 80), "two words"]
+    ids, first = TextEncoder(path).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == [
+        [*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_two_small_pieces_replace_a_loose_one():
     bins, _ = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)
     assert bins[0] == bins[2] == bins[3] != bins[1]
@@ -322,6 +333,9 @@ def test_quality_model_on_held_out_documents(spark, none):
     scores = {r.doc_id: r.score for r in quality_model.score(table, model).collect()}
     assert sum((scores[i] >= 0.5) == bool(q) for i, _, q in rows[160:]) >= 76
     assert quality_model.score(none, quality_model.train(none, none.selectExpr("doc_id", "1 quality"))).count() == 0
+    # One passage is too few to tell the labels apart.
+    unlearned = quality_model.train(table, table, max_passages=1)
+    assert {round(r.score, 6) for r in quality_model.score(table, unlearned).collect()} == {0.5}
 
 
 def test_one_per_class_keeps_every_text_where_ids_repeat(spark):
