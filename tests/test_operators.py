@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
+from cartlens.operators.learn import repeatable_layout
 from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number, group_row_number, running_totals
 from cartlens.operators.stats import exact_quantiles
@@ -125,3 +126,9 @@ def test_landed_table_without_a_column_is_refused(spark, tmp_path):
     spark.createDataFrame([(1, "fruit")], "aisle_id int, label string").write.parquet(f"{tmp_path}/aisles.parquet")
     with pytest.raises(ValueError, match="lacks the columns aisle$"):
         read_landed(spark, str(tmp_path), "aisles")
+
+
+def test_training_partitions_follow_from_the_rows(spark):
+    """Few rows are one partition however wide the session shuffles, so a pass over them is one task."""
+    rows = spark.range(1000)
+    assert repeatable_layout(rows, ["id"]).rdd.getNumPartitions() == 1
