@@ -1,9 +1,10 @@
 """Similar customers against all pairs; small cells so that the index has work to do."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cartlens.operators.nearest import most_similar
+from cartlens.operators.nearest import Profiles, _by_area, most_similar
 from cartlens.plans.customers import similar_customers
 from row_checks import duck_rows
 
@@ -76,3 +77,10 @@ def test_customers_meet_those_of_their_taste(spark, sf_small):
     assert found.dtypes == [("user_id", "bigint"), ("neighbour_rank", "int"), ("neighbour_id", "bigint"),
                             ("similarity", "double")]
     assert check(rows, found.toDF("id", "rank", "other", "similarity").collect(), 10) == 1
+
+
+def test_a_row_is_sent_once_to_an_area_with_all_its_cells(spark):
+    leaders = Profiles(pa.table({"id": [30, 10, 20], "keys": [[1], [2], [3]], "counts": [[1], [1], [1]]}))
+    placed = spark.createDataFrame([(1, [1], [2], [10, 20, 30]), (2, [3], [4], [20])], f"{SCHEMA}, cells array<long>")
+    sent = _by_area(placed, leaders, np.array([0, 1, 0])).collect()
+    assert sorted((r.id, r.area, sorted(r.cells)) for r in sent) == [(1, 0, [20, 30]), (1, 1, [10]), (2, 0, [20])]
