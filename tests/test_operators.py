@@ -2,11 +2,14 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.operators import counted_pairs
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
 from cartlens.operators.learn import repeatable_layout
 from cartlens.operators.pairs import group_pairs
@@ -128,6 +131,22 @@ def test_landed_table_without_a_column_is_refused(spark, tmp_path):
         read_landed(spark, str(tmp_path), "aisles")
 
 
+@pytest.mark.parametrize("block", [4, 2048])
+def test_counted_pairs_leave_a_task_as_counts(spark, monkeypatch, block):
+    """The counts of all pairs, over several blocks of items, added up a few pairs at a time."""
+    rnd = random.Random(5)
+    baskets = {g: rnd.sample(range(100, 112), rnd.randint(1, 9)) for g in range(40)}
+    df = spark.createDataFrame([(g, i) for g, items in baskets.items() for i in items], "grp long, item long")
+    want = Counter(pair for items in baskets.values() for pair in itertools.combinations(sorted(items), 2))
+    got = {(a, b): n for a, b, n in counted_pairs.count_pairs(df, "grp", "item", 3, block).collect()}
+    assert got == {pair: n for pair, n in want.items() if n >= 3}
+    monkeypatch.setattr(counted_pairs, "PAIRS_AT_ONCE", 7)
+    left = right = counted_pairs.Side(pa.array([[0, 1, 2]] * 50), pa.array([[0, 1, 2]] * 50))
+    counts = np.zeros((block, block), np.int64)
+    counted_pairs.add_pairs(counts, left, right)
+    assert counts.sum() == 150 and counts[0, 1] == counts[0, 2] == counts[1, 2] == 50
+
+
 def test_training_partitions_follow_from_the_rows(spark):
     """Few rows are one partition however wide the session shuffles, so a pass over them is one task."""
     rows = spark.range(1000)
