@@ -9,19 +9,41 @@ plain double columns, so everything downstream stays a DataFrame.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import partial
+from multiprocessing.pool import ThreadPool
+from threading import BoundedSemaphore
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
 from cartlens.operators.joins import bounded_broadcast
 from cartlens.sources.sinks import complete_run, new_run_path, newest_run
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 100_000
+# Fits that run side by side; each keeps its rows in executor memory.
+FITS_AT_ONCE = 3
+_fitting = BoundedSemaphore(FITS_AT_ONCE)
+
+
+def at_once(jobs: list[Callable]) -> list:
+    """The results of independent jobs, in order, each job run from its own thread.
+
+    A boosted tree is a chain of short Spark jobs, one a level, and between them cores
+    stand idle; other fits fill them.
+    """
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    run = inheritable_thread_target(SparkSession.active())(lambda job: job())
+    with ThreadPool(len(jobs)) as pool:
+        return pool.map(run, jobs, chunksize=1)
 
 
 def check_no_leakage(features: list[str], forbidden: list[str]) -> None:
@@ -48,9 +70,16 @@ def fit_gbt(train: DataFrame, features: list[str], label: str, kind: str, params
     est = est_cls(featuresCol="features", labelCol=label, seed=seed, **params)
     if weight:
         est = est.setWeightCol(weight)
-    data = assemble(repeatable_layout(train, features + [label] + ([weight] if weight else [])),
-                    features).withColumn(label, F.col(label).cast("double"))
-    return est.fit(data)
+    used = [label] + ([weight] if weight else [])
+    with _fitting:
+        # Bins and statistics are found in passes of their own before the first tree.
+        data = (assemble(repeatable_layout(train, features + used), features)
+                .select("features", F.col(label).cast("double").alias(label), *used[1:])
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            return est.fit(data)
+        finally:
+            data.unpersist()
 
 
 def repeatable_layout(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -87,17 +116,15 @@ def select_config(train: DataFrame, selection: DataFrame, features: list[str], l
     Classifiers are ranked by average precision (higher wins), regressors by
     MAE (lower wins); ties keep the earlier config.
     """
-    best, best_value = None, None
-    for params in configs:
-        model = fit_gbt(train, features, label, kind, params, weight)
-        scored = score(model, selection, features, "_score", kind)
+    def value_of(params: dict) -> float:
+        scored = score(fit_gbt(train, features, label, kind, params, weight), selection, features, "_score", kind)
         if kind == "classifier":
-            value = binary_metrics(scored, label, "_score").first()["pr_auc"] or 0.0
-            better = best_value is None or value > best_value
-        else:
-            value = regression_metrics(scored, label, "_score").first()["mae"]
-            better = best_value is None or value < best_value
-        if better:
+            return binary_metrics(scored, label, "_score").first()["pr_auc"] or 0.0
+        return regression_metrics(scored, label, "_score").first()["mae"]
+
+    best, best_value = None, None
+    for params, value in zip(configs, at_once([partial(value_of, params) for params in configs])):
+        if best_value is None or (value > best_value if kind == "classifier" else value < best_value):
             best, best_value = params, value
     return best
 

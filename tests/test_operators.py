@@ -2,7 +2,9 @@
 
 import itertools
 import random
+import threading
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import counted_pairs
 from cartlens.operators.evaluation import binary_metrics, regression_metrics
-from cartlens.operators.learn import repeatable_layout
+from cartlens.operators.learn import at_once, repeatable_layout
 from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number, group_row_number, running_totals
 from cartlens.operators.stats import exact_quantiles
@@ -151,3 +153,14 @@ def test_training_partitions_follow_from_the_rows(spark):
     """Few rows are one partition however wide the session shuffles, so a pass over them is one task."""
     rows = spark.range(1000)
     assert repeatable_layout(rows, ["id"]).rdd.getNumPartitions() == 1
+
+
+def test_independent_fits_run_side_by_side(spark):
+    """Each job waits for the others to start, so one after the other they would never end."""
+    started = threading.Barrier(3, timeout=60)
+
+    def fit(n):
+        started.wait()
+        return spark.range(n).count()
+
+    assert at_once([partial(fit, n) for n in (5, 3, 4)]) == [5, 3, 4]
