@@ -18,7 +18,9 @@ from cartlens.operators.pairs import group_pairs
 from cartlens.operators.ranking import global_row_number, group_row_number, running_totals
 from cartlens.operators.stats import exact_quantiles
 from cartlens.plans.reference import reference_sql
+from cartlens.session import materialize
 from cartlens.sources import read_landed
+from cartlens.sources.sinks import stored_bytes
 from row_checks import assert_same_rows, data_dir, duck_rows
 
 
@@ -164,3 +166,12 @@ def test_independent_fits_run_side_by_side(spark):
         return spark.range(n).count()
 
     assert at_once([partial(fit, n) for n in (5, 3, 4)]) == [5, 3, 4]
+
+
+def test_kept_frames_take_no_more_room_than_their_values(spark):
+    """Columns that repeat a value are stored once, not row by row."""
+    rows = spark.range(200_000).select("id", *[F.lit(7).cast("long").alias(f"c{i}") for i in range(20)])
+    kept = materialize(rows)
+    folder = kept.inputFiles()[0].rpartition("/")[0]
+    assert stored_bytes(spark, folder) < 200_000 * 8 * 2
+    assert kept.where("c3 = 7").count() == 200_000 and kept.columns == rows.columns
