@@ -19,7 +19,7 @@ from cartlens.operators.ranking import global_row_number, group_row_number, runn
 from cartlens.operators.stats import exact_quantiles
 from cartlens.plans.reference import reference_sql
 from cartlens.session import materialize
-from cartlens.sources import read_landed
+from cartlens.sources import ShopData, landed, read_landed
 from cartlens.sources.sinks import stored_bytes
 from row_checks import assert_same_rows, data_dir, duck_rows
 
@@ -175,3 +175,20 @@ def test_kept_frames_take_no_more_room_than_their_values(spark):
     folder = kept.inputFiles()[0].rpartition("/")[0]
     assert stored_bytes(spark, folder) < 200_000 * 8 * 2
     assert kept.where("c3 = 7").count() == 200_000 and kept.columns == rows.columns
+
+
+def test_shuffles_widen_with_the_landed_tables(spark, sf_small, monkeypatch):
+    """Twice the bytes are dealt into twice the partitions, so a task's share stays the same."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        widths = []
+        for share in (20, 40):
+            size = ShopData(spark, sf_small).stored
+            monkeypatch.setattr(landed, "BYTES_PER_PARTITION", -(-size // share))
+            data = ShopData(spark, sf_small)
+            assert data.lines("prior_lines").rdd.getNumPartitions() == data.width
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == data.width
+            widths.append(data.width)
+        assert widths[1] == pytest.approx(2 * widths[0], abs=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
