@@ -146,13 +146,23 @@ def target_frame(data: ShopData) -> DataFrame:
     """Distinct (user_id, product_id) of train orders with the order id."""
     t = (data.train_items.groupBy("user_id", "product_id")
          .agg(F.min("order_id").alias("order_id")))
-    owned = data.prior_history.select("user_id", "product_id").distinct() \
-        .withColumn("_owned", F.lit(1))
+    owned = data.purchases.select("user_id", "product_id", F.lit(1).alias("_owned"))
     return (t.join(owned, ["user_id", "product_id"], "left")
             .select("user_id", "product_id", "order_id",
                     F.coalesce("_owned", F.lit(0)).cast("int").alias("previously_bought")))
 
 
+def with_targets(data: ShopData, pairs: DataFrame) -> DataFrame:
+    """(user_id, product_id) rows with ``is_target``: whether the customer's train order holds the product.
+
+    The order comes to the customer as one list, so rows that lie by customer stay where they are.
+    """
+    bought = data.by_customer(data.train_items.select("user_id", "product_id")).groupBy("user_id").agg(
+        F.collect_set("product_id").alias("_bought"))
+    found = F.coalesce(F.array_contains("_bought", F.col("product_id")), F.lit(False))
+    return pairs.join(bought, "user_id", "left").withColumn("is_target", found).drop("_bought")
+
+
 def target_labels(spark, source) -> DataFrame:
     """The products each customer bought in their train order (ranking labels)."""
     return target_frame(shop_data(spark, source))
@@ -202,27 +212,33 @@ def customer_facts(data: ShopData, history: DataFrame) -> DataFrame:
     return customer_history_frame(history, "item").join(tastes, "user_id", "left")
 
 
-def attach_facts(candidates: DataFrame, products: DataFrame, listed: DataFrame, n_listed: int,
-                 customers: DataFrame) -> DataFrame:
-    """The ranking features of candidate rows (user_id, product_id, own).
+def with_product_facts(purchases: DataFrame, products: DataFrame, listed: DataFrame, n_listed: int) -> DataFrame:
+    """Customers' purchases with what is known ``about`` each product.
 
-    ``own`` holds the features of the customer's purchases of the product, NULL if
-    there are none.  Products of the top lists are candidates of very many
-    customers: their facts (``listed``, at most ``n_listed`` rows) come to the rows, and
-    these rows are dealt out by customer in the join with all other products.
-    Missing values become 0.
+    Very many customers have bought the products of the top lists: their facts (``listed``, at
+    most ``n_listed`` rows) come to the rows, and these rows are dealt out by customer in the
+    join with all other products.
     """
-    about = F.struct(*[c for c in products.columns if c != "product_id"])
-    hot = bounded_broadcast(listed.select("product_id", about.alias("_hot")), n_listed)
-    rest = products.select(F.col("product_id").alias("_key"), about.alias("_cold"))
+    hot = bounded_broadcast(listed.select("product_id", F.col("about").alias("_hot")), n_listed)
+    rest = products.select(F.col("product_id").alias("_key"), F.col("about").alias("_cold"))
     key = F.when(F.col("_hot").isNull(), F.col("product_id")).otherwise(-F.abs(F.xxhash64("user_id")) - 1)
-    rows = (candidates.join(hot, "product_id", "left").withColumn("_key", key).join(rest, "_key", "left")
-            .withColumn("_p", F.coalesce("_hot", "_cold")).join(customers, "user_id", "left"))
-    taste = F.filter("departments", lambda d: d["department_id"] == F.col("_p.department_id"))
+    return (purchases.join(hot, "product_id", "left").withColumn("_key", key).join(rest, "_key", "left")
+            .withColumn("about", F.coalesce("_hot", "_cold")).drop("_key", "_hot", "_cold"))
+
+
+def ranking_features(candidates: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ranking features of candidate rows (user_id, product_id, own, about).
+
+    ``own`` holds the features of the customer's purchases of the product, NULL if there are
+    none; ``about`` those of the product.  Missing values become 0.
+    """
+    rows = candidates.join(customers, "user_id", "left")
+    taste = F.filter("departments", lambda d: d["department_id"] == F.col("about.department_id"))
     bought = -F.get(taste, 0)["less"]
+    about = candidates.schema["about"].dataType.names
     found = {"customer_department_purchases": bought, "customer_department_share": safe_div(bought, "_all")}
     found |= {c: F.col(f"own.{c}") for c in RANKING_FEATURES[:7]}
-    found |= {c: F.col(f"_p.{c}") for c in products.columns if c in RANKING_FEATURES}
+    found |= {c: F.col(f"about.{c}") for c in about if c in RANKING_FEATURES}
     return rows.select("user_id", "product_id", *[
         F.coalesce(found.get(c, F.col(c) if c in customers.columns else None), F.lit(0)).cast(FEATURE_TYPES[c]).alias(c)
         for c in RANKING_FEATURES])

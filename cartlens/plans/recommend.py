@@ -22,8 +22,9 @@ from cartlens.operators.learn import (at_once, check_no_leakage, class_balance_w
                                       fit_logistic, save_model, score, score_logistic)
 from cartlens.operators.ranking import global_row_number
 from cartlens.operators.topk import top_k, top_k_per_group
-from cartlens.plans.features import (RANKING_FEATURES, attach_facts, customer_facts, customer_product_frame,
-                                     history_of, product_facts, target_frame, test_customers, train_customers)
+from cartlens.plans.features import (RANKING_FEATURES, customer_facts, customer_product_frame, history_of,
+                                     product_facts, ranking_features, test_customers, train_customers,
+                                     with_product_facts, with_targets)
 from cartlens.session import materialize
 from cartlens.sources import ShopData, shop_data
 from cartlens.sources.sinks import write_parquet
@@ -64,8 +65,8 @@ def featured_candidates(data: ShopData, customers: DataFrame, popularity: DataFr
     """The customers' hybrid candidates with the ranking features.
 
     The same pairs as ``candidates.hybrid_frame``.  Facts on products and on customers are
-    computed once; the top lists follow from them, and a pair's own features
-    travel with it, so the candidates are joined once with each.
+    computed once; the top lists follow from them, and what is known of a pair
+    travels with it.
     """
     history = history_of(data, customers)
     products = materialize(product_facts(data, popularity))
@@ -78,17 +79,23 @@ def featured_candidates(data: ShopData, customers: DataFrame, popularity: DataFr
     lists = materialize(best.withColumn("department_id", F.lit(None).cast("long"))
                         .unionByName(best_of.select("product_id", "department_id")))
     n_listed = k + n_departments * p
+    about = products.select("product_id", F.struct(*[c for c in products.columns if c != "product_id"]).alias("about"))
+    listed = about.join(bounded_broadcast(lists.select("product_id").distinct(), n_listed), "product_id", "left_semi")
+    lists = materialize(lists.join(listed, "product_id", "left"))
     own = F.struct(*RANKING_FEATURES[:7])
-    none = F.lit(None).cast(customer_product_frame(history).select(own.alias("own")).schema["own"].dataType)
-    for_all = customers.crossJoin(bounded_broadcast(lists.where("department_id is null").select("product_id"), k))
+    bought = with_product_facts(customer_product_frame(history).select("user_id", "product_id", own.alias("own")),
+                                about, listed, n_listed)
+    # Lists are opened where the customer's purchases lie, so their many rows are never shuffled.
+    for_all = data.by_customer(customers).crossJoin(
+        bounded_broadcast(lists.where("department_id is null").select("product_id", "about"), k))
     tastes = people.select("user_id", F.explode(F.slice("departments", 1, d)).alias("t")).select(
         "user_id", "t.department_id")
-    by_taste = tastes.join(bounded_broadcast(lists, n_listed), "department_id").select("user_id", "product_id")
-    pairs = (customer_product_frame(history).select("user_id", "product_id", own.alias("own"))
-             .unionByName(for_all.unionByName(by_taste).withColumn("own", none))
-             .groupBy("user_id", "product_id").agg(F.max("own").alias("own")))
-    listed = products.join(bounded_broadcast(lists.select("product_id").distinct(), n_listed), "product_id", "left_semi")
-    return attach_facts(pairs, products, listed, n_listed, people)
+    by_taste = data.by_customer(tastes).join(bounded_broadcast(lists, n_listed), "department_id").select(
+        "user_id", "product_id", "about")
+    none = F.lit(None).cast(bought.schema["own"].dataType)
+    pairs = (data.by_customer(bought).unionByName(for_all.withColumn("own", none)).unionByName(by_taste.withColumn("own", none))
+             .groupBy("user_id", "product_id").agg(F.max("own").alias("own"), F.max("about").alias("about")))
+    return ranking_features(pairs, data.by_customer(people))
 
 
 def ranking_frame(data: ShopData, popularity: DataFrame | None = None) -> DataFrame:
@@ -101,9 +108,7 @@ def ranking_frame(data: ShopData, popularity: DataFrame | None = None) -> DataFr
     customers = train_customers(data)
     popularity = history_of(data, customers) if popularity is None else popularity
     rows = featured_candidates(data, customers, popularity)
-    targets = target_frame(data).select("user_id", "product_id", F.lit(1).alias("_t"))
-    return (rows.join(targets, ["user_id", "product_id"], "left")
-            .withColumn("target", F.coalesce("_t", F.lit(0)).cast("int")).drop("_t"))
+    return with_targets(data, rows).withColumn("target", F.col("is_target").cast("int")).drop("is_target")
 
 
 def check_ranking_rows(rows: DataFrame) -> dict:
