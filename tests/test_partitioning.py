@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from cartlens.plans.candidates import hybrid_frame
 from cartlens.plans.recommend import ranking_frame
 from cartlens.sources import ShopData, schemas
 
@@ -34,6 +35,12 @@ def above_union(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Union")[0]
 
 
+def test_opened_candidate_lists_are_not_shuffled(spark, shop):
+    pairs = hybrid_frame(ShopData(spark, shop))
+    assert "Exchange" not in above_union(pairs)
+    assert sorted(r[:3] for r in pairs.collect()) == [(1, 1, True), (1, 2, False), (2, 1, False), (2, 2, True)]
+
+
 def test_ranking_rows_are_not_shuffled(spark, shop):
     rows = ranking_frame(ShopData(spark, shop))
     assert "Exchange" not in above_union(rows)
