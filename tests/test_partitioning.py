@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from cartlens.plans.candidates import hybrid_frame
+from cartlens.plans.candidates import aisle_strategy_comparison, hybrid_frame
 from cartlens.plans.recommend import ranking_frame
 from cartlens.sources import ShopData, schemas
 
@@ -46,3 +46,8 @@ def test_ranking_rows_are_not_shuffled(spark, shop):
     assert "Exchange" not in above_union(rows)
     found = {(r.user_id, r.product_id): (r.target, r.previous_purchases, r.product_purchase_count) for r in rows.collect()}
     assert found == {(1, 1): (1, 1, 1), (1, 2): (1, 0, 1), (2, 1): (0, 0, 1), (2, 2): (1, 1, 1)}
+
+
+def test_aisle_candidates_join_the_others_in_place(spark, shop):
+    found = {r.strategy: (r.candidates, r.covered_targets) for r in aisle_strategy_comparison(spark, shop).collect()}
+    assert found == {"B": (4, 3), "B + Aisle": (4, 3)}
