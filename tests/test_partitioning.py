@@ -1,4 +1,4 @@
-"""Candidates of many customers stay where their purchases lie."""
+"""Candidates of many customers stay where their purchases lie, and merged partitions stay small."""
 
 import datetime
 
@@ -7,6 +7,7 @@ import pytest
 from cartlens.plans.candidates import aisle_strategy_comparison, hybrid_frame
 from cartlens.plans.recommend import ranking_frame
 from cartlens.sources import ShopData, schemas
+from cartlens.sources.landed import BYTES_PER_PARTITION, MERGED_SIZE
 
 
 @pytest.fixture
@@ -51,3 +52,13 @@ def test_ranking_rows_are_not_shuffled(spark, shop):
 def test_aisle_candidates_join_the_others_in_place(spark, shop):
     found = {r.strategy: (r.candidates, r.covered_targets) for r in aisle_strategy_comparison(spark, shop).collect()}
     assert found == {"B": (4, 3), "B + Aisle": (4, 3)}
+
+
+def test_merged_partitions_stay_small_unless_set(spark, shop):
+    spark.conf.unset(MERGED_SIZE)
+    ShopData(spark, shop)
+    assert int(spark.conf.get(MERGED_SIZE)) == BYTES_PER_PARTITION
+    spark.conf.set(MERGED_SIZE, "1m")
+    ShopData(spark, shop)
+    assert spark.conf.get(MERGED_SIZE) == "1m"
+    spark.conf.unset(MERGED_SIZE)
