@@ -6,7 +6,7 @@ import pytest
 
 from cartlens.plans.candidates import aisle_strategy_comparison, hybrid_frame
 from cartlens.plans.recommend import ranking_frame
-from cartlens.sources import ShopData, schemas
+from cartlens.sources import ShopData, landed, schemas
 from cartlens.sources.landed import BYTES_PER_PARTITION, MERGED_SIZE
 
 
@@ -62,3 +62,14 @@ def test_merged_partitions_stay_small_unless_set(spark, shop):
     ShopData(spark, shop)
     assert spark.conf.get(MERGED_SIZE) == "1m"
     spark.conf.unset(MERGED_SIZE)
+
+
+def test_shuffles_widen_with_rows_that_compress_well(spark, shop, monkeypatch):
+    """Ten rows in a few small files are still dealt into ten partitions if each is to hold one."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(landed, "ROWS_PER_PARTITION", 1)
+    try:
+        assert ShopData(spark, shop).lines("prior_lines").rdd.getNumPartitions() == 10
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 10
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
