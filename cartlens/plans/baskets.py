@@ -2,26 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.joins import bounded_broadcast
 from cartlens.session import materialize
 from cartlens.sources import shop_data
 
 
+def frequent_sets(baskets: DataFrame, n: int, min_support: float) -> DataFrame:
+    """(items, orders) of each product set, of any size, that a share ``min_support`` of the ``n`` baskets holds.
+
+    Sets grow by one product a pass: a frequent set is a frequent set with one later product.
+    Occurrences are added up inside tasks, so only the counts of sets are shuffled, and a
+    task's memory depends on the number of sets, not of baskets.
+    """
+    def frequent(found: DataFrame) -> DataFrame:
+        return materialize(found.groupBy("items").agg(F.count("*").alias("orders"))
+                           .where(F.col("orders") / n >= min_support))
+
+    levels = [frequent(baskets.select(F.explode("items").alias("item")).select(F.array("item").alias("items")))]
+    # At most the mean basket size / min_support products.
+    products = [row[0][0] for row in levels[0].select("items").collect()]
+    # One row per basket and frequent set in it; ``later`` holds the frequent products after its last one.
+    held = baskets.select(F.array().cast(baskets.schema["items"].dataType).alias("items"),
+                          F.array_sort(F.filter("items", lambda p: p.isin(products))).alias("later"))
+    size = 1
+    while True:
+        grown = held.select("items", "later", F.posexplode("later").alias("at", "item")).select(
+            F.concat("items", F.array("item")).alias("items"),
+            F.slice("later", F.col("at") + 2, F.size("later")).alias("later"))
+        if size > 1:
+            levels.append(frequent(grown))
+        n_sets = levels[-1].count()
+        if n_sets <= size:  # a set of one more product has more frequent subsets than that
+            break
+        if size > 1:
+            grown = materialize(grown.where(F.size("later") > 0).join(
+                bounded_broadcast(levels[-1].select("items"), n_sets), "items", "left_semi"))
+        held, size = grown, size + 1
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
+
+
 def rules_of(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Association rules over ``baskets`` (``items``: an array of distinct product ids).
 
-    Frequent sets of any size are mined in parallel by their last product.  Each gives
-    a rule for each of its members: the others (``antecedent``, ids in order) lead to it.
-    Bounds are inclusive.
+    Each frequent set gives a rule for each of its members: the others (``antecedent``,
+    ids in order) lead to it.  Bounds are inclusive.
     """
     n = baskets.count()
-    # The miner rounds the least count up, so a little less keeps sets right at the bound.
-    found = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9)).fit(baskets).freqItemsets
-    sets = materialize(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
-                       .where(F.col("orders") / n >= min_support))
+    sets = frequent_sets(baskets, n, min_support)
     members = (sets.where(F.size("items") > 1)
                .select("items", "orders", F.explode("items").alias("consequent"))
                .withColumn("others", F.array_remove("items", F.col("consequent"))))

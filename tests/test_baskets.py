@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from cartlens.plans.baskets import basket_rules, rules_of
+from cartlens.plans.baskets import basket_rules, frequent_sets, rules_of
 
 
 def brute_rules(baskets, min_support, min_confidence):
@@ -37,6 +37,13 @@ def test_rules_match_every_product_set(spark, min_support, min_confidence):
     assert got and got == brute_rules(baskets, min_support, min_confidence)
 
 
+def test_sets_grow_from_frequent_products_only(spark):
+    """Every basket has a product of its own, which is in no set."""
+    baskets = spark.range(0, 4000, 1, 2).selectExpr("array(3L, 20L, 100L, 1000L + id) items")
+    sets = {tuple(r["items"]): r["orders"] for r in frequent_sets(baskets, 4000, 0.5).collect()}
+    assert sets == {s: 4000 for k in (1, 2, 3) for s in itertools.combinations((3, 20, 100), k)}
+
+
 def test_repeated_rows_do_not_matter(spark, sf_small):
     rules = basket_rules(spark, sf_small, min_support=0.02)
     assert rules.columns == ["antecedent", "consequent", "rule_orders", "support", "confidence", "lift"]
