@@ -8,7 +8,7 @@ department, and joined to candidate rows on those keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import count_reordered, safe_div
@@ -33,15 +33,19 @@ def history_of(data: ShopData, customers: DataFrame | None = None) -> DataFrame:
 
 
 def customer_product_frame(history: DataFrame) -> DataFrame:
-    """Per (user_id, product_id) purchase history features."""
-    cp = (history.groupBy("user_id", "product_id")
+    """Per (user_id, product_id) purchase history features.
+
+    A ``history`` that is partitioned by customer stays where it is.
+    """
+    cp = (history.where(F.col("user_id").isNotNull()).groupBy("user_id", "product_id")
           .agg(F.count("*").alias("previous_purchases"),
                count_reordered().alias("previous_reorders"),
                F.min("order_number").alias("first_purchase_order"),
                F.max("order_number").alias("last_purchase_order"),
                F.avg("add_to_cart_order").alias("avg_cart_position")))
-    last = history.groupBy("user_id").agg(F.max("order_number").alias("_last_order"))
-    return (cp.join(last, "user_id")
+    # A customer has at most as many rows here as there are products.
+    last = F.max("last_purchase_order").over(Window.partitionBy("user_id"))
+    return (cp.withColumn("_last_order", last)
             .select("user_id", "product_id",
                     F.col("previous_purchases").cast("long"),
                     F.col("previous_reorders").cast("long"),

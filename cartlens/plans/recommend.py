@@ -36,6 +36,8 @@ NEGATIVE_RATIO = 5
 SEED = 42
 HASH_RANGE_BITS = 10
 POPULARITY_SCORE = "product_purchase_count"
+# Facts of so many products take some 20 MB in each executor.
+BROADCAST_PRODUCTS = 100_000
 
 # Boosted ranker: deep trees with large leaves.  The number of trees was chosen by
 # recall@10 on customers set apart from the train split; more trees did worse.
@@ -83,8 +85,12 @@ def featured_candidates(data: ShopData, customers: DataFrame, popularity: DataFr
     listed = about.join(bounded_broadcast(lists.select("product_id").distinct(), n_listed), "product_id", "left_semi")
     lists = materialize(lists.join(listed, "product_id", "left"))
     own = F.struct(*RANKING_FEATURES[:7])
-    bought = with_product_facts(customer_product_frame(history).select("user_id", "product_id", own.alias("own")),
-                                about, listed, n_listed)
+    # Purchases are dealt out by customer before they are summed up, and stay there if the catalogue can be broadcast.
+    purchases = customer_product_frame(data.by_customer(history)).select("user_id", "product_id", own.alias("own"))
+    if products.count() <= BROADCAST_PRODUCTS:
+        bought = purchases.join(F.broadcast(about), "product_id", "left")
+    else:
+        bought = data.by_customer(with_product_facts(purchases, about, listed, n_listed))
     # Lists are opened where the customer's purchases lie, so their many rows are never shuffled.
     for_all = data.by_customer(customers).crossJoin(
         bounded_broadcast(lists.where("department_id is null").select("product_id", "about"), k))
@@ -93,7 +99,7 @@ def featured_candidates(data: ShopData, customers: DataFrame, popularity: DataFr
     by_taste = data.by_customer(tastes).join(bounded_broadcast(lists, n_listed), "department_id").select(
         "user_id", "product_id", "about")
     none = F.lit(None).cast(bought.schema["own"].dataType)
-    pairs = (data.by_customer(bought).unionByName(for_all.withColumn("own", none)).unionByName(by_taste.withColumn("own", none))
+    pairs = (bought.select("user_id", "product_id", "own", "about").unionByName(for_all.withColumn("own", none)).unionByName(by_taste.withColumn("own", none))
              .groupBy("user_id", "product_id").agg(F.max("own").alias("own"), F.max("about").alias("about")))
     return ranking_features(pairs, data.by_customer(people))
 

@@ -4,7 +4,9 @@ import datetime
 
 import pytest
 
+from cartlens.plans import recommend
 from cartlens.plans.candidates import aisle_strategy_comparison, hybrid_frame
+from cartlens.plans.features import customer_product_frame
 from cartlens.plans.recommend import ranking_frame
 from cartlens.sources import ShopData, landed, schemas
 from cartlens.sources.landed import BYTES_PER_PARTITION, MERGED_SIZE
@@ -49,6 +51,23 @@ def test_ranking_rows_are_not_shuffled(spark, shop):
     assert found == {(1, 1): (1, 1, 1), (1, 2): (1, 0, 1), (2, 1): (0, 0, 1), (2, 2): (1, 1, 1)}
 
 
+def test_purchases_are_summed_up_where_the_customer_lies(spark, shop):
+    data = ShopData(spark, shop)
+    data.keep_history()
+    assert "loaded_at" not in data.prior_history.columns
+    features = customer_product_frame(data.by_customer(data.prior_history))
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r[:3] + (r.purchase_recency,) for r in features.collect()) == [(1, 1, 1, 0), (2, 2, 1, 0)]
+
+
+@pytest.mark.parametrize("bound", [0, 100_000])
+def test_large_catalogues_give_the_same_ranking_rows(spark, shop, monkeypatch, bound):
+    monkeypatch.setattr(recommend, "BROADCAST_PRODUCTS", bound)
+    found = sorted((r.user_id, r.product_id, r.previous_purchases, r.product_purchase_count)
+                   for r in ranking_frame(ShopData(spark, shop)).collect())
+    assert found == [(1, 1, 1, 1), (1, 2, 0, 1), (2, 1, 0, 1), (2, 2, 1, 1)]
+
+
 def test_aisle_candidates_join_the_others_in_place(spark, shop):
     found = {r.strategy: (r.candidates, r.covered_targets) for r in aisle_strategy_comparison(spark, shop).collect()}
     assert found == {"B": (4, 3), "B + Aisle": (4, 3)}
